@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentmart.plans import skills
+from talentmart.plans import dates, joins, nested, salaries, sets, skills, text, windows
 from talentmart.session import configure
 from talentmart.sources.tables import Sources, read_sources
 
@@ -46,3 +46,244 @@ def optimal_skills(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_skill_salary_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate per-skill median salary (rank error within 1%)."""
     return skills.approx_skill_salary_medians(load(spark, source_dir))
+
+
+# Salary analyses -------------------------------------------------------------
+
+def remote_vs_market_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remote median salary per title beside the market median."""
+    src = load(spark, source_dir)
+    return salaries.remote_vs_market_median(src)
+
+def titles_above_remote_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles whose remote median beats the overall remote median."""
+    src = load(spark, source_dir)
+    return salaries.titles_above_remote_median(src)
+
+def remote_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remote minus on-site median salary per title in the United States."""
+    src = load(spark, source_dir)
+    return salaries.remote_premium(src)
+
+def market_median_beside_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salaried postings beside the market median salary."""
+    src = load(spark, source_dir)
+    return salaries.market_median_beside_salary(src)
+
+def split_salary_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-title medians below and above 100,000."""
+    src = load(spark, source_dir)
+    return salaries.split_salary_medians(src)
+
+def hourly_pay_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly pay bands per posting."""
+    src = load(spark, source_dir)
+    return salaries.hourly_pay_bands(src)
+
+def standardized_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid postings on a yearly scale (hourly times 2080)."""
+    src = load(spark, source_dir)
+    return salaries.standardized_salary(src)
+
+def annual_pay_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standardised pay bands, keeping unpaid postings as Missing."""
+    src = load(spark, source_dir)
+    return salaries.annual_pay_bands(src)
+
+def salary_sentinels_to_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zero salaries as unknown, with the first known pay."""
+    src = load(spark, source_dir)
+    return salaries.salary_sentinels_to_null(src)
+
+def approx_market_median(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate market median salary (rank error within 0.1%)."""
+    src = load(spark, source_dir)
+    return salaries.approx_market_median(src)
+
+def top_hiring_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies with the most United States postings (over 3,000)."""
+    src = load(spark, source_dir)
+    return salaries.top_hiring_companies(src)
+
+
+# Text, casts and JSON --------------------------------------------------------
+
+def classify_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-title categories by case-sensitive keywords."""
+    src = load(spark, source_dir)
+    return text.classify_titles(src)
+
+def classify_titles_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories of trimmed, lower-cased titles."""
+    src = load(spark, source_dir)
+    return text.classify_titles_clean(src)
+
+def title_text_functions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text functions applied to each full title."""
+    src = load(spark, source_dir)
+    return text.title_text_functions(src)
+
+def job_board_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings per job board."""
+    src = load(spark, source_dir)
+    return text.job_board_counts(src)
+
+def posting_casts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Posting fields converted between types."""
+    src = load(spark, source_dir)
+    return text.posting_casts(src)
+
+def skill_json_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Skills rendered as JSON and parsed back."""
+    src = load(spark, source_dir)
+    return text.skill_json_parse(src)
+
+def companies_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies whose name is in a list: here the names held by more than one company id."""
+    src = load(spark, source_dir)
+    return text.companies_named(src, text.shared_company_names(src))
+
+
+# Calendar analyses -----------------------------------------------------------
+
+def monthly_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data Engineer postings by year and month."""
+    src = load(spark, source_dir)
+    return dates.monthly_postings(src)
+
+def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data Engineer postings per month of 2024."""
+    src = load(spark, source_dir)
+    return dates.monthly_trend(src)
+
+def posting_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New York postings by hour of day in EST."""
+    src = load(spark, source_dir)
+    return dates.posting_hours(src)
+
+def posting_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date parts and truncations of each posting time."""
+    src = load(spark, source_dir)
+    return dates.posting_date_parts(src)
+
+
+# Set operations between years ------------------------------------------------
+
+def postings_union_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2023 and 2024 postings concatenated."""
+    src = load(spark, source_dir)
+    return sets.union_all_years(src)
+
+def postings_union_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct postings of 2023 or 2024."""
+    src = load(spark, source_dir)
+    return sets.union_years(src)
+
+def postings_except_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2023 postings minus 2024 postings, copy for copy."""
+    src = load(spark, source_dir)
+    return sets.except_all_years(src)
+
+def postings_except_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct 2023 postings not seen in 2024."""
+    src = load(spark, source_dir)
+    return sets.except_years(src)
+
+def postings_intersect_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct postings seen in both years."""
+    src = load(spark, source_dir)
+    return sets.intersect_years(src)
+
+
+# Joins -----------------------------------------------------------------------
+
+def postings_with_skills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings with at least one skill row."""
+    src = load(spark, source_dir)
+    return joins.postings_with_skills(src)
+
+def postings_without_skills(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings with no skill row."""
+    src = load(spark, source_dir)
+    return joins.postings_without_skills(src)
+
+def postings_skills_full_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings and skill rows, unmatched rows of both kept."""
+    src = load(spark, source_dir)
+    return joins.postings_skills_full_join(src)
+
+def postings_right_join_companies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings and companies, every company kept."""
+    src = load(spark, source_dir)
+    return joins.postings_right_join_companies(src)
+
+
+# Nested skill lists ----------------------------------------------------------
+
+def posting_skill_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted skill lists and records per posting."""
+    src = load(spark, source_dir)
+    return nested.posting_skill_lists(src)
+
+def posting_skill_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sorted, comma-separated skill names per posting."""
+    src = load(spark, source_dir)
+    return nested.posting_skill_text(src)
+
+def job_skill_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Skill-name arrays per posting, as a left join then collect."""
+    src = load(spark, source_dir)
+    return nested.job_skill_arrays(src)
+
+def salary_by_skill_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median salary per skill type."""
+    src = load(spark, source_dir)
+    return nested.salary_by_skill_type(src)
+
+
+# Window analyses -------------------------------------------------------------
+
+def title_avg_hourly_pay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly-paid postings with their title's mean hourly pay."""
+    src = load(spark, source_dir)
+    return windows.title_avg_hourly_pay(src)
+
+def running_avg_hourly_pay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running mean hourly pay of Data Engineer postings."""
+    src = load(spark, source_dir)
+    return windows.running_avg_hourly_pay(src)
+
+def running_sum_hourly_pay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total hourly pay of Data Engineer postings."""
+    src = load(spark, source_dir)
+    return windows.running_sum_hourly_pay(src)
+
+def top_hourly_pay_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings ranked in the top ten by hourly pay."""
+    src = load(spark, source_dir)
+    return windows.top_hourly_pay_rank(src)
+
+def top_hourly_pay_rank_in_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best-paid hourly postings with their in-title rank."""
+    src = load(spark, source_dir)
+    return windows.top_hourly_pay_rank_in_title(src)
+
+def hourly_pay_dense_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of every hourly-paid posting."""
+    src = load(spark, source_dir)
+    return windows.hourly_pay_dense_rank(src)
+
+def postings_numbered_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty oldest postings, numbered."""
+    src = load(spark, source_dir)
+    return windows.postings_numbered_by_age(src)
+
+def company_salary_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salaried postings with the company's previous salary."""
+    src = load(spark, source_dir)
+    return windows.company_salary_lag(src)
+
+def company_salary_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salaried postings with the company's next salary."""
+    src = load(spark, source_dir)
+    return windows.company_salary_lead(src)
