@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentmart.plans import dates, joins, nested, salaries, sets, skills, text, windows
+from talentmart.catalog import TableStore
+from talentmart.plans import (dates, joins, marts, nested, pipeline, salaries, sets, skills, staging,
+                              text, warehouse, windows)
 from talentmart.session import configure
 from talentmart.sources.tables import Sources, read_sources
 
@@ -287,3 +289,183 @@ def company_salary_lead(spark: SparkSession, source_dir: str) -> DataFrame:
     """Salaried postings with the company's next salary."""
     src = load(spark, source_dir)
     return windows.company_salary_lead(src)
+
+
+# Warehouse and marts -----------------------------------------------------------
+#
+# These jobs publish tables under the session's warehouse folder (see
+# ``talentmart.catalog``) and return the published rows.
+
+def _store(spark: SparkSession, source_dir: str) -> tuple[TableStore, Sources]:
+    src = load(spark, source_dir)
+    return TableStore(spark), src
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the four sources into checked warehouse tables; rows read, loaded and rejected."""
+    store, src = _store(spark, source_dir)
+    return warehouse.load_warehouse(store, src)
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every primary- and foreign-key violation in the four sources."""
+    return warehouse.key_violations(load(spark, source_dir))
+
+
+def flat_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the flat mart: one row per posting with company and skill list."""
+    store, src = _store(spark, source_dir)
+    return marts.publish_flat_mart(store, src)
+
+
+def staging_flat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the staging table of postings with company names."""
+    store, src = _store(spark, source_dir)
+    table = staging.publish_staging(store, src)
+    own = [c for c in staging.STAGING_COLUMNS if c not in ("company_id", "company_name")]
+    return table.select(*own, "company_id", "company_name")
+
+
+def skill_demand_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the skills mart; return its monthly skill demand fact."""
+    store, src = _store(spark, source_dir)
+    fact, _left_out = marts.publish_skills_mart(store, src)
+    return fact
+
+
+def skills_dim_date_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The skills mart's month dimension with quarter labels."""
+    return marts.skills_dim_date_month(load(spark, source_dir))
+
+
+def priority_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the priority roles and the initial priority snapshot."""
+    store, src = _store(spark, source_dir)
+    return marts.publish_priority_mart(store, src, src.priority_roles)
+
+
+def priority_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the initial snapshot, then merge in the revised role rules."""
+    store, src = _store(spark, source_dir)
+    marts.publish_priority_mart(store, src, src.priority_roles)
+    snapshot, _counts = marts.refresh_priority_mart(store, src, src.priority_roles_next)
+    return snapshot
+
+
+def priority_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-title summary of the refreshed priority snapshot."""
+    return marts.priority_summary(priority_refresh(spark, source_dir))
+
+
+def company_hiring_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the company mart; return its monthly hiring fact."""
+    store, src = _store(spark, source_dir)
+    return marts.publish_company_mart(store, src)["company_mart.fact_company_hiring_monthly"]
+
+
+def dim_job_title_short(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short job titles numbered 1..n in ascending order."""
+    return marts.dim_job_title_short(load(spark, source_dir))
+
+
+def dim_job_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full job titles numbered 1..n in ascending order."""
+    return marts.dim_job_title(load(spark, source_dir))
+
+
+def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(country, location) pairs numbered 1..n in ascending order."""
+    return marts.dim_location(load(spark, source_dir))
+
+
+def dim_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company dimension with the name column renamed."""
+    return marts.dim_company(load(spark, source_dir))
+
+
+def company_dim_date_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company mart's month dimension."""
+    return marts.company_dim_date_month(load(spark, source_dir))
+
+
+def bridge_company_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (company, location id) pairs."""
+    src = load(spark, source_dir)
+    return marts.bridge_company_location(src, marts.dim_location(src))
+
+
+def bridge_job_title(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (short-title id, full-title id) pairs."""
+    src = load(spark, source_dir)
+    return marts.bridge_job_title(src, marts.dim_job_title_short(src), marts.dim_job_title(src))
+
+
+def company_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company-location bridge with company and place names."""
+    src = load(spark, source_dir)
+    locations = marts.dim_location(src)
+    return marts.company_locations(marts.dim_company(src), locations,
+                                   marts.bridge_company_location(src, locations))
+
+
+def title_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full titles found under the short title Data Engineer."""
+    src = load(spark, source_dir)
+    shorts, titles = marts.dim_job_title_short(src), marts.dim_job_title(src)
+    return marts.title_variants(shorts, titles, marts.bridge_job_title(src, shorts, titles))
+
+
+def top_hiring_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten company hiring fact rows with the most postings."""
+    src = load(spark, source_dir)
+    shorts = marts.dim_job_title_short(src)
+    return marts.top_hiring_months(marts.fact_company_hiring_monthly(src, shorts),
+                                   marts.dim_company(src), shorts)
+
+
+def build_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the warehouse and all four marts; row count per published table."""
+    src = load(spark, source_dir)
+    return pipeline.build_all(spark, src)
+
+
+# Staging table and role tables ----------------------------------------------------
+
+def delete_postings_before_2024(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all postings, then delete those dated before 2024."""
+    store, src = _store(spark, source_dir)
+    staging.publish_staging(store, src)
+    return staging.delete_postings_before(store)
+
+
+def reload_postings_from_2024(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all postings, then replace them with the postings from 2024 on."""
+    store, src = _store(spark, source_dir)
+    staging.publish_staging(store, src)
+    return staging.reload_postings_from(store, src)
+
+
+def priority_live_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A catalog view of staged postings whose title is a priority-1 role (revised rules)."""
+    store, src = _store(spark, source_dir)
+    staging.publish_staging(store, src)
+    return staging.create_priority_view(store, src.priority_roles_next,
+                                        "staging.priority_1_postings", "staging.priority_rules")
+
+
+def frozen_copy_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of a table, a view and a frozen copy across a delete and a reload."""
+    store, src = _store(spark, source_dir)
+    return staging.frozen_copy_counts(store, src, src.priority_roles)
+
+
+def roles_schema_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Evolve the role table's schema step by step."""
+    store, src = _store(spark, source_dir)
+    return staging.roles_schema_change(store, src.priority_roles)
+
+
+def roles_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the revised role rows into the stored role table."""
+    store, src = _store(spark, source_dir)
+    return staging.roles_upsert(store, src.priority_roles, src.priority_roles_next)
