@@ -1,0 +1,64 @@
+"""Ledger tables: one catalog partition per committed micro-batch.
+
+A micro-batch writes its rows to a fresh folder and commits them with a single
+``ALTER TABLE ... ADD PARTITION``. Until then the folder is invisible to readers,
+so a batch that fails half-way and is replayed leaves nothing behind that counts.
+Reading the partitions before batch ``n`` gives exactly the state the batch must
+build on, whether or not it ran before.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from talentmart.catalog import TableStore
+
+BATCH = "batch_id"
+
+
+class Ledger:
+    """A Parquet catalog table partitioned by micro-batch id."""
+
+    def __init__(self, store: TableStore, name: str, schema: T.StructType):
+        self.store = store
+        self.spark: SparkSession = store.spark
+        self.name = name
+        self.schema = schema
+        db, table = name.split(".")
+        self.base = f"{store.root}/{db}/{table}"
+        self._create()
+
+    def _create(self) -> None:
+        if self.store.exists(self.name):
+            return
+        self.store.ensure_database(self.name.split(".")[0])
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        self.spark.sql(f"CREATE TABLE {self.name} ({cols}, {BATCH} BIGINT) USING parquet "
+                       f"PARTITIONED BY ({BATCH}) LOCATION '{self.base}'")
+
+    def committed(self, batch_id: int) -> bool:
+        parts = self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({BATCH}={batch_id})")
+        return parts.limit(1).count() > 0
+
+    def table(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Rows of all batches committed before ``batch_id`` (partition-pruned)."""
+        return self.table().filter(F.col(BATCH) < batch_id).drop(BATCH)
+
+    def upto(self, batch_id: int) -> DataFrame:
+        return self.table().filter(F.col(BATCH) <= batch_id).drop(BATCH)
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Write ``rows`` as batch ``batch_id`` and make them visible in one catalog step."""
+        path = f"{self.base}/_attempts/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        rows.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("errorifexists").parquet(path)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({BATCH}={batch_id}) "
+                       f"LOCATION '{path}'")
+        self.spark.sql(f"REFRESH TABLE {self.name}")
