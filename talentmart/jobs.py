@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentmart.catalog import TableStore
-from talentmart.plans import (dates, joins, marts, nested, pipeline, salaries, sets, skills, staging,
-                              text, warehouse, windows)
+from talentmart.plans import (dates, joins, marts, nested, pipeline, salaries, sampling, sets, skills,
+                              staging, text, warehouse, windows)
 from talentmart.session import configure
 from talentmart.sources.tables import Sources, read_sources
 
@@ -291,6 +291,11 @@ def company_salary_lead(spark: SparkSession, source_dir: str) -> DataFrame:
     return windows.company_salary_lead(src)
 
 
+def random_sample_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten postings drawn at random with seed 42."""
+    return sampling.random_sample_postings(load(spark, source_dir))
+
+
 # Warehouse and marts -----------------------------------------------------------
 #
 # These jobs publish tables under the session's warehouse folder (see

@@ -47,10 +47,13 @@ def posting_skill_lists(src: Sources) -> DataFrame:
 
 
 def posting_skill_text(src: Sources) -> DataFrame:
-    """Each posting's known skill names, sorted and joined with ', '."""
+    """Each posting's known skill names, sorted and joined with ', '.
+
+    ``listagg`` skips NULL names and gives NULL when a posting has none but NULLs.
+    """
     rows = known_posting_skills(src)
     return (rows.groupBy("job_id")
-            .agg(F.array_join(F.array_sort(F.collect_list("skills")), ", ").alias("skills_text")))
+            .agg(F.expr("listagg(skills, ', ') WITHIN GROUP (ORDER BY skills)").alias("skills_text")))
 
 
 def job_skill_arrays(src: Sources) -> DataFrame:
