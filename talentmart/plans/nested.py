@@ -30,11 +30,12 @@ def known_posting_skills(src: Sources) -> DataFrame:
 def posting_skill_lists(src: Sources) -> DataFrame:
     """Sorted skill names and (skill, type) records per posting with a known skill."""
     rows = known_posting_skills(src)
-    records = F.struct(F.col("skills").alias("skill"),
-                       F.col("type").isNull().alias("_type_null"),
-                       F.col("type").alias("type"))
+    # Sort keys put NULL last: a struct compares its fields in order, false before true.
+    skill_null = F.col("skills").isNull().alias("_skill_null")
+    records = F.struct(skill_null, F.col("skills").alias("skill"),
+                       F.col("type").isNull().alias("_type_null"), F.col("type").alias("type"))
     grouped = rows.groupBy("job_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("skills").alias("v")))).alias("_names"),
+        F.array_sort(F.collect_list(F.struct(skill_null, F.col("skills").alias("v")))).alias("_names"),
         F.array_sort(F.collect_list(records)).alias("_records"))
     names = F.transform("_names", lambda x: x["v"])
     structs = F.transform("_records", lambda x: F.struct(x["skill"].alias("skill"),
