@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talentmart.session import warehouse_root
 
@@ -100,11 +101,22 @@ class TableStore:
     def verify_and_register(self, paths: dict[str, str],
                             checks: dict[str, list[Check]]) -> dict[str, DataFrame]:
         """Run each staged table's checks, then register every table, or none."""
+        found = []
+        probes = []
         for name, path in paths.items():
             written = self.spark.read.parquet(path)
             for check in checks.get(name, []):
                 bad = check(written)
-                if bad.limit(1).count() > 0:
-                    sample = [r.asDict() for r in bad.limit(5).collect()]
-                    raise KeyCheckError(f"{name}: key check failed, e.g. {sample}")
+                probes.append(bad.limit(1).select(F.lit(len(found)).alias("check")))
+                found.append((name, bad))
+        if probes:
+            # All checks run as one job, so their scans and shuffles run side by side.
+            union = probes[0]
+            for probe in probes[1:]:
+                union = union.unionByName(probe)
+            failed = sorted(r["check"] for r in union.collect())
+            if failed:
+                name, bad = found[failed[0]]
+                sample = [r.asDict() for r in bad.limit(5).collect()]
+                raise KeyCheckError(f"{name}: key check failed, e.g. {sample}")
         return {name: self.register(name, path) for name, path in paths.items()}
