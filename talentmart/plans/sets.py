@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentmart.operators.rows import repeat_rows
 from talentmart.schemas import FACT_COLUMNS
 from talentmart.sources.tables import Sources, distinct_postings
 
@@ -44,15 +45,15 @@ def except_all(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` minus rows of ``b`` copy for copy: max(m - n, 0) copies of each.
 
     Each row is counted once per side in a single shuffled aggregation (+1 for
-    ``a``, -1 for ``b``, NULLs grouped as equal) and the surplus is replicated.
+    ``a``, -1 for ``b``, NULLs grouped as equal) and the surplus is replicated in
+    chunks spread over tasks.
     """
     cols = a.columns
     tagged = (a.withColumn("_w", F.lit(1))
               .unionByName(b.select(*cols).withColumn("_w", F.lit(-1))))
     surplus = (tagged.groupBy(*cols).agg(F.sum("_w").alias("_n"))
                .filter(F.col("_n") > 0))
-    return (surplus.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-            .select(*cols))
+    return repeat_rows(surplus, "_n")
 
 
 def except_all_years(src: Sources, first: int = 2023, second: int = 2024) -> DataFrame:

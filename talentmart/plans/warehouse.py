@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from talentmart import schemas
 from talentmart.catalog import TableStore
 from talentmart.operators.quality import check_foreign_key, check_primary_key, pk_check
+from talentmart.operators.rows import repeat_rows
 from talentmart.sources.tables import Sources
 
 QUARANTINE = "warehouse.quarantine"
@@ -38,9 +39,8 @@ def split_by_primary_key(df: DataFrame, key: list[str]) -> tuple[DataFrame, Data
                                     F.max(row).alias("_hi"))
     same = F.col("_lo").eqNullSafe(F.col("_hi"))
     loaded = stats.filter(same).select("_lo.*")
-    repeats = (stats.filter(same & (F.col("_n") > 1))
-               .select("_lo.*", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy"))
-               .drop("_copy").withColumn("reason", F.lit("repeated_row")))
+    repeats = (repeat_rows(stats.filter(same & (F.col("_n") > 1)).select("_lo.*", "_n"), "_n", start=2)
+               .withColumn("reason", F.lit("repeated_row")))
     conflicting = stats.filter(~same).select(*key)
     conflicts = (keyed.join(conflicting, key, "left_semi")
                  .withColumn("reason", F.lit("duplicate_key")))

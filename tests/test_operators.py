@@ -13,6 +13,7 @@ from talentmart.operators.changes import (DuplicateKeyError, merge_counts, merge
                                           merged_rows, upsert)
 from talentmart.operators.keys import surrogate_keys
 from talentmart.operators.quality import check_foreign_key, check_primary_key
+from talentmart.operators.rows import repeat_rows
 from talentmart.operators.windows import company_neighbour, running_totals
 from talentmart.plans.sets import except_all
 from talentmart.plans.warehouse import split_by_primary_key
@@ -168,3 +169,13 @@ def test_primary_key_split_separates_repeats_conflicts_and_nulls(spark):
     reasons = sorted((r["id"], r["reason"]) for r in rejected.collect() if r["id"] is not None)
     assert reasons == [(1, "repeated_row"), (1, "repeated_row"), (2, "duplicate_key"), (2, "duplicate_key")]
     assert rejected.filter(F.col("id").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("chunk", [1, 4, 1 << 20])
+def test_repeat_rows_matches_python_repetition(spark, chunk):
+    rows = [("a", 5), (None, 3), ("b", 0), ("c", 12), ("d", None), ("e", -2)]
+    df = spark.createDataFrame(rows, "k string, n long")
+    got = sorted((r["k"] for r in repeat_rows(df, "n", chunk=chunk).collect()), key=repr)
+    assert got == sorted((k for k, n in rows if n for _ in range(max(n, 0))), key=repr)
+    from_second = sorted((r["k"] for r in repeat_rows(df, "n", start=2, chunk=chunk).collect()), key=repr)
+    assert from_second == sorted((k for k, n in rows if n for _ in range(max(n - 1, 0))), key=repr)
