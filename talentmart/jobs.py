@@ -14,6 +14,7 @@ from talentmart.catalog import TableStore
 from talentmart.plans import (dates, joins, marts, nested, pipeline, salaries, sampling, sets, skills,
                               staging, text, warehouse, windows)
 from talentmart.session import configure
+from talentmart.sources.csv import read_csv_sources
 from talentmart.sources.tables import Sources, read_sources
 
 
@@ -312,6 +313,12 @@ def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.load_warehouse(store, src)
 
 
+def warehouse_load_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Load the four headed CSV sources in ``csv_dir`` into checked warehouse tables."""
+    configure(spark)
+    return warehouse.load_warehouse(TableStore(spark), read_csv_sources(spark, csv_dir))
+
+
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every primary- and foreign-key violation in the four sources."""
     return warehouse.key_violations(load(spark, source_dir))

@@ -6,34 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentmart import schemas
+from talentmart.sources.tables import Sources
+
+
+# What the parser returns for a quoted empty field (""), so that it stays apart from
+# an unquoted empty field, which means NULL.
+_QUOTED_EMPTY = "\u0000\u0001"
+
+
+def _raw(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    return (spark.read.option("header", True).option("escape", '"')
+            .option("multiLine", multiline).option("mode", "PERMISSIVE")
+            .option("emptyValue", _QUOTED_EMPTY)
+            .csv(path))
+
+
+def _typed(raw: DataFrame, field: T.StructField):
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return F.when(c == _QUOTED_EMPTY, F.lit("")).otherwise(c)
+    return F.when(c == _QUOTED_EMPTY, F.lit(None)).otherwise(c).try_cast(field.dataType)
+
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               multiline: bool = True) -> DataFrame:
+               multiline: bool = False) -> DataFrame:
     """Read a headed CSV, keep the named columns and cast them to ``schema``.
 
     Values are read as text and converted with ``try_cast``, so a value that does not
     parse becomes NULL and can be found by comparing against the raw text (see
-    :func:`cast_failures`). Doubled quotes inside quoted fields are unescaped and
-    quoted fields may span lines.
+    :func:`cast_failures`). Doubled quotes inside quoted fields are unescaped; an
+    unquoted empty field is NULL and a quoted one is the empty string. By default
+    files are split across tasks by size; ``multiline=True`` allows quoted fields
+    that span lines, at the cost of reading each file in a single task.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("mode", "PERMISSIVE")
-           .csv(path))
+    raw = _raw(spark, path, multiline)
     if schema is None:
-        return raw
+        return raw.select([_typed(raw, T.StructField(c, T.StringType())).alias(c) for c in raw.columns])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")
-    return raw.select([F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name)
-                       for f in schema.fields])
+    return raw.select([_typed(raw, f).alias(f.name) for f in schema.fields])
 
 
-def cast_failures(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def cast_failures(spark: SparkSession, path: str, schema: T.StructType,
+                  multiline: bool = False) -> DataFrame:
     """Rows of a headed CSV with a non-empty value that does not convert to its type."""
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", True).csv(path))
+    raw = _raw(spark, path, multiline)
     bad = F.lit(False)
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
-        bad = bad | (c.isNotNull() & c.try_cast(f.dataType).isNull())
-    return raw.filter(bad)
+        bad = bad | (c.isNotNull() & (c != _QUOTED_EMPTY) & _typed(raw, f).isNull())
+    return raw.filter(bad).select([_typed(raw, T.StructField(c, T.StringType())).alias(c)
+                                   for c in raw.columns])
+
+
+def read_csv_sources(spark: SparkSession, csv_dir: str, multiline: bool = False) -> Sources:
+    """The four warehouse sources from ``{csv_dir}/{name}.csv``, typed by their schemas.
+
+    The two role rule tables are read too when their files are present.
+    """
+    base = csv_dir.rstrip("/")
+    tables = {name: csv_ingest(spark, f"{base}/{name}.csv", schema, multiline)
+              for name, (schema, _key) in schemas.SOURCES.items()}
+    for name in ("priority_roles", "priority_roles_next"):
+        try:
+            tables[name] = csv_ingest(spark, f"{base}/{name}.csv", schemas.PRIORITY_ROLES, multiline)
+        except Exception as exc:  # a folder without rule tables is still a warehouse
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            tables[name] = None
+    return Sources(**tables)
