@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentmart import schemas
-from talentmart.sources.tables import Sources
+from talentmart.sources.tables import Sources, optional
 
 
 # What the parser returns for a quoted empty field (""), so that it stays apart from
@@ -64,16 +64,15 @@ def cast_failures(spark: SparkSession, path: str, schema: T.StructType,
 def read_csv_sources(spark: SparkSession, csv_dir: str, multiline: bool = False) -> Sources:
     """The four warehouse sources from ``{csv_dir}/{name}.csv``, typed by their schemas.
 
-    The two role rule tables are read too when their files are present.
+    The two role rule tables are read too when their files are present. Each table
+    is read the first time it is used.
     """
     base = csv_dir.rstrip("/")
-    tables = {name: csv_ingest(spark, f"{base}/{name}.csv", schema, multiline)
-              for name, (schema, _key) in schemas.SOURCES.items()}
+
+    def reader(name: str, schema: T.StructType):
+        return lambda: csv_ingest(spark, f"{base}/{name}.csv", schema, multiline)
+
+    tables = {name: reader(name, schema) for name, (schema, _key) in schemas.SOURCES.items()}
     for name in ("priority_roles", "priority_roles_next"):
-        try:
-            tables[name] = csv_ingest(spark, f"{base}/{name}.csv", schemas.PRIORITY_ROLES, multiline)
-        except Exception as exc:  # a folder without rule tables is still a warehouse
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            tables[name] = None
+        tables[name] = optional(reader(name, schemas.PRIORITY_ROLES))
     return Sources(**tables)

@@ -7,7 +7,7 @@ column in another position still lands in the right place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from talentmart import schemas
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name and cast each to its declared type."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                           for f in schema.fields])
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
@@ -28,49 +29,69 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     return conform(df, schema) if schema is not None else df
 
 
-@dataclass(frozen=True)
-class Sources:
-    """The raw warehouse sources and the two priority rule tables, as delivered."""
+TableOrLoader = DataFrame | Callable[[], DataFrame | None] | None
 
-    company_dim: DataFrame
-    skills_dim: DataFrame
-    job_postings_fact: DataFrame
-    skills_job_dim: DataFrame
-    priority_roles: DataFrame | None = None
-    priority_roles_next: DataFrame | None = None
+TABLE_NAMES = ("company_dim", "skills_dim", "job_postings_fact", "skills_job_dim",
+               "priority_roles", "priority_roles_next")
 
-    # Names used throughout the library.
-    @property
-    def companies(self) -> DataFrame:
-        return self.company_dim
 
-    @property
-    def skills(self) -> DataFrame:
-        return self.skills_dim
+class Sources:
+    """The raw warehouse sources and the two priority rule tables, as delivered.
 
-    @property
-    def jobs(self) -> DataFrame:
-        return self.job_postings_fact
+    Each table is a DataFrame, or a function that reads it the first time it is
+    used, so a job touches only the tables it needs.
+    """
 
-    @property
-    def bridge(self) -> DataFrame:
-        return self.skills_job_dim
+    def __init__(self, company_dim: TableOrLoader, skills_dim: TableOrLoader,
+                 job_postings_fact: TableOrLoader, skills_job_dim: TableOrLoader,
+                 priority_roles: TableOrLoader = None, priority_roles_next: TableOrLoader = None):
+        self._tables: dict[str, TableOrLoader] = {
+            "company_dim": company_dim, "skills_dim": skills_dim,
+            "job_postings_fact": job_postings_fact, "skills_job_dim": skills_job_dim,
+            "priority_roles": priority_roles, "priority_roles_next": priority_roles_next}
+
+    def table(self, name: str) -> DataFrame | None:
+        value = self._tables[name]
+        if callable(value) and not isinstance(value, DataFrame):
+            value = value()
+            self._tables[name] = value
+        return value
+
+    company_dim = property(lambda self: self.table("company_dim"))
+    skills_dim = property(lambda self: self.table("skills_dim"))
+    job_postings_fact = property(lambda self: self.table("job_postings_fact"))
+    skills_job_dim = property(lambda self: self.table("skills_job_dim"))
+    priority_roles = property(lambda self: self.table("priority_roles"))
+    priority_roles_next = property(lambda self: self.table("priority_roles_next"))
 
-    def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+    # Names used throughout the library.
+    companies = property(lambda self: self.table("company_dim"))
+    skills = property(lambda self: self.table("skills_dim"))
+    jobs = property(lambda self: self.table("job_postings_fact"))
+    bridge = property(lambda self: self.table("skills_job_dim"))
 
 
-def read_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """Read the four warehouse sources and, when present, the role rule tables."""
-    tables = {name: read_table(spark, source_dir, name, schema)
-              for name, (schema, _key) in schemas.SOURCES.items()}
-    for name in ("priority_roles", "priority_roles_next"):
+def optional(read: Callable[[], DataFrame]) -> Callable[[], DataFrame | None]:
+    """A loader that gives None when the table's file does not exist."""
+    def load() -> DataFrame | None:
         try:
-            tables[name] = read_table(spark, source_dir, name, schemas.PRIORITY_ROLES)
+            return read()
         except Exception as exc:  # a folder without rule tables is still a warehouse
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-            tables[name] = None
+            return None
+    return load
+
+
+def read_sources(spark: SparkSession, source_dir: str) -> Sources:
+    """The four warehouse sources and, when present, the role rule tables, read on first use."""
+    def reader(name: str, schema: T.StructType) -> Callable[[], DataFrame]:
+        return lambda: read_table(spark, source_dir, name, schema)
+
+    tables: dict[str, TableOrLoader] = {
+        name: reader(name, schema) for name, (schema, _key) in schemas.SOURCES.items()}
+    for name in ("priority_roles", "priority_roles_next"):
+        tables[name] = optional(reader(name, schemas.PRIORITY_ROLES))
     return Sources(**tables)
 
 
