@@ -95,7 +95,7 @@ class TableStore:
         A check takes the written table and returns its violations; any violation
         raises :class:`KeyCheckError` before a single table is registered.
         """
-        paths = {name: self.stage(name, df) for name, (df, _checks) in tables.items()}
+        paths = {name: self.stage(name, df) for name, (df, _unused) in tables.items()}
         return self.verify_and_register(paths, {n: c for n, (_d, c) in tables.items()})
 
     def verify_and_register(self, paths: dict[str, str],
