@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentmart.llm import exact_dedup, language, mixing, near_dedup, packing
+from talentmart.llm import (exact_dedup, language, licenses, mixing, near_dedup, packing, passages,
+                            sharding, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,39 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles are at least 80% alike."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), words=4)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth embedding.
+
+    Components are scaled to whole numbers, so that scores are exact.
+    """
+    whole = F.transform("embedding", lambda x: F.when(vector_search.finite(x), F.floor(64 * x.cast("double"))))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whole.alias("embedding"))
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.scan_licenses(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, out of 256."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "n_chars")
+    return sharding.assign_shards(docs, [f"shard-{n:03d}" for n in range(256)])
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity categories of every document, learned from the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
+    labelled = toxicity.with_categories(docs.join(labels, "doc_id"))
+    chain = [*toxicity.TERMS, "toxic"]
+    return toxicity.score_toxicity(docs, toxicity.train(labelled, chain), chain)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 40 words or more that documents share with an earlier document."""
+    return passages.shared_passages(_table(spark, folder, "documents"), min_words=40)

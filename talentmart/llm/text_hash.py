@@ -13,9 +13,10 @@ _PERIOD = 1 << 16
 _RNG = np.random.Generator(np.random.PCG64(20240229))
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE = _RNG.integers(1, 2**63, _PERIOD, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTE[_SPACE] = 0
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII characters that are neither letters nor digits.
+MARKS = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -26,21 +27,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_slice(data: bytes) -> np.ndarray:
+def _hash_slice(data: bytes, breaks: np.ndarray, prefix: int | None) -> np.ndarray:
     codes = np.frombuffer(data, dtype=np.uint8)
-    space = _SPACE[codes]
+    space = breaks[codes]
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     lengths = np.diff(starts, append=len(codes))
     place = np.arange(starts[0], len(codes)) - np.repeat(starts, lengths)
-    terms = _BYTE[codes[starts[0]:]] * _PLACE[place & (_PERIOD - 1)]
+    counts = ~space[starts[0]:] if prefix is None else ~space[starts[0]:] & (place < prefix)
+    terms = _BYTE[codes[starts[0]:]] * _PLACE[place & (_PERIOD - 1)] * counts
     return mix(np.add.reduceat(terms, starts - starts[0]))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, breaks: np.ndarray = SPACE, prefix: int | None = None) -> np.ndarray:
     """One hash per word of the text, in order. NULL and blank texts have none.
 
+    ``breaks`` marks the bytes that part words, and with ``prefix`` only so many bytes of a
+    word count.
+
     Long texts are hashed in slices cut at white space, so memory follows the number of
     words and not the number of characters.
     """
@@ -48,13 +53,13 @@ def word_hashes(text: str | None) -> np.ndarray:
         return np.empty(0, dtype=np.uint64)
     data = text.encode("utf-8", "surrogatepass").lower()
     if len(data) <= SLICE_BYTES:
-        return _hash_slice(data)
+        return _hash_slice(data, breaks, prefix)
     parts, at = [], 0
     while at < len(data):
         end = min(at + SLICE_BYTES, len(data))
-        while end < len(data) and not _SPACE[data[end]]:
+        while end < len(data) and not breaks[data[end]]:
             end += 1
-        parts.append(_hash_slice(data[at:end]))
+        parts.append(_hash_slice(data[at:end], breaks, prefix))
         at = end
     return np.concatenate(parts)
 
