@@ -58,7 +58,7 @@ def apportion(parts: DataFrame, group: list[str], votes: str, seats: Column) ->
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5,
-                cap: float = 2.0, block_words: int = 16, shard_documents: int = 50_000,
+                cap: float = 2.0, block_words: int = 16, shard_documents: int = 4_000,
                 seed: int = 11, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """One row per document with the number of its words that the mix takes.
