@@ -97,7 +97,7 @@ def fit(counts: np.ndarray, labels: list[str], dimensions: int = 16, epochs: int
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-          rows_per_language: int = 600, max_languages: int = 200) -> LanguageModel | None:
+          rows_per_language: int = 400, max_languages: int = 200) -> LanguageModel | None:
     """Fit a model on about ``rows_per_language`` random documents of each labelled language.
 
     The ``max_languages`` most frequent ones are learned. Tasks turn the sampled texts into
@@ -117,15 +117,19 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, text in zip(batch["lang"], batch["text"]):
-                found = ngram_counts(text).astype(np.uint32)
-                yield pd.DataFrame({"lang": [language], "counts": [found.tobytes()]})
+                found = ngram_counts(text)
+                used = np.flatnonzero(found)
+                yield pd.DataFrame({"lang": [language], "buckets": [used.astype("<u2").tobytes()],
+                                    "counts": [found[used].astype("<u4").tobytes()]})
 
     sample = (rows.where(draw < share).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-              .mapInPandas(count, "lang string, counts binary").collect())
+              .mapInPandas(count, "lang string, buckets binary, counts binary").collect())
     if not sample:
         return None
-    sample.sort(key=lambda r: (r.lang, bytes(r.counts)))
-    counts = np.array([average(np.frombuffer(r.counts, np.uint32)) for r in sample], dtype=np.float32)
+    sample.sort(key=lambda r: (r.lang, bytes(r.buckets), bytes(r.counts)))
+    counts = np.zeros((len(sample), BUCKETS), dtype=np.float32)
+    for row, r in zip(counts, sample):
+        row[np.frombuffer(r.buckets, "<u2")] = average(np.frombuffer(r.counts, "<u4"))
     return fit(counts, [r.lang for r in sample])
 
 
