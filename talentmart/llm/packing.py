@@ -89,8 +89,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
         sequences = OpenSequences(capacity, open_sequences)
         base = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, 2048):
-                part = batch.slice(at, 2048)
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
                 waiting = []
                 for row, ids in enumerate(tokenizer.encode_batch(part.column(1).to_pylist())):
                     ids += end
