@@ -13,12 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from talentmart.llm.selection import keep_documents
 from talentmart.session import checkpoint_dir
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def fold_case(text: pa.Array) -> pa.Array:
     """Lower-case A-Z and keep every other character; NULL becomes empty."""
     return pc.fill_null(pc.ascii_lower(text), "")

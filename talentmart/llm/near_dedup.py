@@ -63,7 +63,7 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
 
     Overlaps come from products of 0/1 matrices over the elements that several sets share.
     """
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], dtype=np.int32)
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = holders > 1
@@ -76,7 +76,7 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
         has = np.zeros((len(sets), 4096), dtype=np.float32)
         has[owner[part], column[part] - start] = 1
         overlap += has @ has.T
-    overlap = overlap.astype(np.int64)
+    overlap = overlap.astype(np.int32)
     near = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
     waiting = np.ones(len(sets), dtype=bool)
     for start in range(len(sets)):
@@ -91,7 +91,7 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 25,
-                    rows_per_band: int = 5, tile_elements: int = 1_000_000,
+                    rows_per_band: int = 5, tile_elements: int = 400_000,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its group of near duplicates.
 

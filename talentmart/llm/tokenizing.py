@@ -20,7 +20,7 @@ class WordCachedTokenizer:
     when it holds ``max_words`` entries.
     """
 
-    def __init__(self, vocabulary_json: str, max_words: int = 500_000):
+    def __init__(self, vocabulary_json: str, max_words: int = 300_000):
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._max_words = max_words
         self._known: dict[str, bytes | None] = {}

@@ -46,7 +46,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-4,
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3,
                  steps: int = 300) -> np.ndarray:
     """Weights and, last, the bias of a ridge logistic regression, by adaptive gradient steps."""
     beta, seen = np.zeros(x.shape[1] + 1, dtype=np.float32), 1e-8
@@ -78,7 +78,7 @@ class ToxicityChain:
 
 
 def fit_chain(found: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, categories: list[str],
-              columns: int = 2048, folds: int = 3) -> ToxicityChain:
+              columns: int = 2048, min_documents: int = 3, folds: int = 3) -> ToxicityChain:
     """Train on the feature buckets and 0/1 labels (documents x categories) of some documents."""
     owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
     bucket = np.concatenate(found)
@@ -88,10 +88,11 @@ def fit_chain(found: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, c
         inside = np.bincount(bucket, weights=label[owner], minlength=BUCKETS)
         expected = overall * label.sum()
         telling = np.maximum(telling, (inside - expected) ** 2 / (expected + 1))
-    chosen = np.argsort(-telling, kind="stable")[:columns]
+    telling[overall * len(found) < min_documents - 0.5] = 0  # rare ones only let a model learn its rows by heart
+    chosen = np.argsort(-telling, kind="stable")[:min(columns, np.count_nonzero(telling))]
     column = np.full(BUCKETS, -1, dtype=np.int32)
-    column[chosen] = np.arange(columns)
-    x = np.zeros((len(found), columns), dtype=np.float32)
+    column[chosen] = np.arange(len(chosen))
+    x = np.zeros((len(found), len(chosen)), dtype=np.float32)
     used = column[bucket] >= 0
     x[owner[used], column[bucket[used]]] = 1
     fold, models = np.arange(len(found)) % folds, []
