@@ -57,7 +57,7 @@ class TableStore:
     def new_path(self, name: str) -> str:
         db, table = _split(name)
         self._seq += 1
-        return f"{self.root}/{db}/{table}/v={self.run_id}-{self._seq:03d}"
+        return f"{self.root}/{db}/{table}/v={self.run_id}-{self._seq:03d}-{uuid.uuid4().hex[:8]}"
 
     def register(self, name: str, path: str) -> DataFrame:
         """Point catalog table ``name`` at the Parquet folder ``path``."""

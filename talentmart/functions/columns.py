@@ -40,7 +40,7 @@ def unicode_trim(c: Column | str) -> Column:
 def strip_prefix(c: Column | str, prefix: str) -> Column:
     """Drop ``prefix`` (case-sensitive) from the start of a text, else keep it whole."""
     x = _col(c)
-    return F.when(x.startswith(prefix), F.substring(x, len(prefix) + 1, 1 << 30)).otherwise(x)
+    return F.when(x.startswith(prefix), F.substring(x, F.lit(len(prefix) + 1), F.length(x))).otherwise(x)
 
 
 def null_if_zero(c: Column | str) -> Column:

@@ -40,6 +40,24 @@ class Ledger:
         self.spark.sql(f"CREATE TABLE {self.name} ({cols}, {BATCH} BIGINT) USING parquet "
                        f"PARTITIONED BY ({BATCH}) LOCATION '{self.base}'")
 
+    def number(self, stream: str, batch_id: int) -> int:
+        """This table's own number of batch ``batch_id`` of the stream with id ``stream``.
+
+        A stream with a new checkpoint counts its batches from 0 again; here they go on
+        after the last one committed. The table's properties remember where each began.
+        """
+        key = f"stream.{stream}"
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}")
+        known = properties.filter(F.col("key") == key).collect()
+        if known:
+            return int(known[0]["value"]) + batch_id
+        last = (self.spark.sql(f"SHOW PARTITIONS {self.name}")
+                .agg(F.max(F.regexp_extract("partition", r"=(\d+)", 1).cast("long"))).first()[0])
+        # A stream first met past its start has numbered its batches by itself so far.
+        first = 0 if batch_id or last is None else last + 1
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{key}' = '{first}')")
+        return first + batch_id
+
     def committed(self, batch_id: int) -> bool:
         parts = self.spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({BATCH}={batch_id})")
         return parts.limit(1).count() > 0
