@@ -39,7 +39,7 @@ def with_categories(labelled: DataFrame, toxic: str = "toxic", text_col: str = "
 def features(text: str | None) -> np.ndarray:
     """Distinct buckets of the whole text's words and of their first 4 and 5 bytes."""
     found = [word_hashes(text, MARKS, prefix) >> np.uint64(46) for prefix in (None, 4, 5)]
-    return np.flatnonzero(np.bincount(np.concatenate(found).astype(np.int64), minlength=1))
+    return np.unique(np.concatenate(found)).astype(np.int64)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
