@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from talentmart.llm.batches import bound_batches
 from talentmart.llm.selection import keep_documents
 from talentmart.session import checkpoint_dir
 
@@ -40,6 +41,7 @@ def exact_duplicates(docs: DataFrame, first_block: int = 64, growth: int = 64,
     joined back, which adaptive execution splits when one group holds many documents.
     """
     checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), fold_case(text_col).alias("body"))
     rows = rows.select("id", F.octet_length("body").alias("bytes"), "body")
     digit, digest = F.substring("body", 1, first_block), F.sha2("body", 256).alias("sha")

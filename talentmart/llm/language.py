@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentmart.llm.batches import bound_batches
+
 BUCKETS = 1 << 14
 SLICE_CHARS = 1 << 20
 _ASCII_OTHER = np.array([not chr(c).isalpha() for c in range(128)] + [False])
@@ -104,6 +106,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
     bucket counts, so what reaches the driver program has a size bound whatever the texts'
     lengths. None if no row has both a text and a label.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_col).count()
              .orderBy(F.desc("count"), lang_col).limit(max_languages).collect()}
@@ -143,6 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
     model are ``und`` with score 0 and rejected. Columns of the documents that bear one of
     the new names are replaced.
     """
+    bound_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentmart.llm.batches import bound_batches
 from talentmart.llm.graph import components
 from talentmart.llm.selection import keep_documents
 from talentmart.llm.text_hash import mix, shingle_set
@@ -107,6 +108,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     over tile pairs; the rows moved grow with its size times its number of tiles.
     """
     checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 

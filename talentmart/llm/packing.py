@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talentmart.llm.batches import bound_batches
 from talentmart.llm.tokenizing import WordCachedTokenizer
 
 PIECES = ("piece int, start long, length long, sequence_id long, offset long, ids binary")
@@ -78,6 +79,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
     fill without gaps from offset 0; an empty table gives no rows. Memory per task is one
     Arrow batch, the open sequences and a bounded word cache.
     """
+    bound_batches(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
         shipped = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))

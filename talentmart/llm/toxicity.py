@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentmart.llm.batches import bound_batches
 from talentmart.llm.text_hash import MARKS, word_hashes
 
 BUCKETS = 1 << 18
@@ -116,6 +117,7 @@ def train(labelled: DataFrame, categories: list[str], rows_per_class: int = 1500
     one remains. Tasks reduce texts to distinct buckets, so what reaches the driver program
     has a size bound whatever the texts' lengths.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(" AND ".join(f"`{c}` IS NOT NULL" for c in [text_col, *categories]))
     sizes = {r[0]: r[1] for r in rows.groupBy((F.col(categories[-1]) > 0).alias("is")).count().collect()}
     if len(sizes) < 2:
@@ -149,6 +151,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain | None, categories: lis
     that is NULL or has no words, and every text when there is no chain, has probability 0.
     Repeated rows each get a row; other columns are ignored; an empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(chain)
     names = [f"p_{c}" for c in categories]
 
