@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentmart.catalog import TableStore
-from talentmart.plans import (dates, joins, marts, nested, pipeline, salaries, sampling, sets, skills,
-                              staging, text, warehouse, windows)
+from talentmart.operators import changes
+from talentmart.plans import (dates, demand, employers, joins, marts, nested, pipeline, profile, salaries,
+                              sampling, sets, skills, staging, text, warehouse, windows)
 from talentmart.session import configure
+from talentmart.sources import delivery
 from talentmart.sources.csv import read_csv_sources
-from talentmart.sources.tables import Sources, read_sources
+from talentmart.sources.tables import Sources, read_sources, read_table
 
 
 def load(spark: SparkSession, source_dir: str) -> Sources:
@@ -481,3 +483,60 @@ def roles_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the revised role rows into the stored role table."""
     store, src = _store(spark, source_dir)
     return staging.roles_upsert(store, src.priority_roles, src.priority_roles_next)
+
+
+def priority_merge_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows updated, inserted, deleted and unchanged by merging the revised role rules."""
+    store, src = _store(spark, source_dir)
+    marts.publish_priority_mart(store, src, src.priority_roles)
+    _snapshot, counts = marts.refresh_priority_mart(store, src, src.priority_roles_next)
+    return changes.all_outcomes(counts)
+
+
+# Reports on demand and employers ---------------------------------------------------
+
+def skill_demand_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change in postings per skill and short title."""
+    return demand.skill_demand_change(skill_demand_monthly(spark, source_dir))
+
+
+def skill_demand_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Skill demand with subtotals at every level of time, skill and title."""
+    fact = skill_demand_monthly(spark, source_dir)
+    return demand.skill_demand_rollup(fact, load(spark, source_dir).skills)
+
+
+def company_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Companies held under several ids mapped to one master id."""
+    return employers.company_master(load(spark, source_dir))
+
+
+def reposted_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Jobs advertised more than once, with the longest pause between two postings."""
+    return employers.reposted_jobs(load(spark, source_dir))
+
+
+# Checks before loading -------------------------------------------------------------
+
+def warehouse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, blank and distinct values and the range of every source column."""
+    return profile.warehouse_profile(load(spark, source_dir))
+
+
+def _delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(configure(spark), source_dir, "delivery_csv")
+
+
+def csv_cast_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered CSV records with values that do not convert to their column's type."""
+    return delivery.delivery_cast_failures(_delivery(spark, source_dir))
+
+
+def csv_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type of every delivered CSV column, detected from all its values."""
+    return delivery.detected_types(_delivery(spark, source_dir))
+
+
+def masked_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered job titles with the user names of e-mail addresses removed."""
+    return delivery.masked_job_titles(_delivery(spark, source_dir))
