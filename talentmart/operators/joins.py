@@ -18,17 +18,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def left_join_split_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left join on ``key`` that keeps NULL-keyed left rows out of the shuffle.
-
-    A NULL key can match nothing, yet a shuffle sends every NULL-keyed row to the
-    same task. Those rows are passed through with NULL right columns instead.
-    """
-    right_cols = [c for c in right.columns if c != key]
-    matched = left.filter(F.col(key).isNotNull()).join(right, key, "left")
-    unmatched = left.filter(F.col(key).isNull())
-    for c in right_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return matched.unionByName(unmatched.select(matched.columns))

@@ -33,13 +33,19 @@ def postings_skills_full_join(src: Sources) -> DataFrame:
 
 
 def postings_right_join_companies(src: Sources) -> DataFrame:
-    """Postings matched to companies, keeping companies that have no posting."""
+    """Postings matched to companies, keeping companies that have no posting.
+
+    An inner join, in which a company with very many postings can be split over tasks, and
+    apart from it the companies that no posting names.
+    """
     p = distinct_postings(src.jobs.select("job_id", "job_title_short", "company_id")).alias("p")
     c = src.companies.select("company_id", "name").alias("c")
-    return (p.join(c, F.col("p.company_id") == F.col("c.company_id"), "right")
-            .select(F.col("p.job_id"), F.col("p.job_title_short"),
-                    F.col("p.company_id").alias("job_company_id"),
-                    F.col("c.company_id"), F.col("c.name")))
+    matched = (p.join(c, F.col("p.company_id") == F.col("c.company_id"))
+               .select(F.col("p.job_id"), F.col("p.job_title_short"),
+                       F.col("p.company_id").alias("job_company_id"),
+                       F.col("c.company_id"), F.col("c.name")))
+    unnamed = c.join(src.jobs.select("company_id").distinct(), "company_id", "left_anti")
+    return matched.unionByName(unnamed, allowMissingColumns=True)
 
 
 _POSTS = "(SELECT DISTINCT * FROM job_postings_fact)"

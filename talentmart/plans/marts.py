@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from talentmart.catalog import TableStore
 from talentmart.functions import flag_count, flag_share, month_start
 from talentmart.operators.changes import merge_counts, merge_outcomes, merged_rows
-from talentmart.operators.joins import bounded_broadcast, left_join_split_nulls
+from talentmart.operators.joins import bounded_broadcast
 from talentmart.operators.keys import surrogate_keys
 from talentmart.operators.quality import check_primary_key, fk_check, pk_check
 from talentmart.plans.common import top_k_ranked
@@ -52,7 +52,7 @@ def flat_postings(src: Sources) -> DataFrame:
     with_skills = posts.join(posting_skill_structs(src), "job_id", "left")
     companies = src.companies.select(F.col("company_id").alias("_cid"), F.col("company_id").alias("_dim_id"),
                                      F.col("name").alias("company_name"))
-    named = left_join_split_nulls(with_skills.withColumnRenamed("company_id", "_cid"), companies, "_cid")
+    named = with_skills.withColumnRenamed("company_id", "_cid").join(companies, "_cid", "left")
     own = [c for c in FACT_COLUMNS if c != "company_id"]
     return named.select(*own, F.col("_dim_id").alias("company_id"), "company_name", "skills_and_types")
 
@@ -274,8 +274,8 @@ def priority_snapshot(src: Sources, roles: DataFrame, as_of: dt.datetime = DEFAU
     posts = (src.jobs.select("job_id", "company_id", "job_title_short", TS, "salary_year_avg")
              .join(levels, F.col("job_title_short") == F.col("role_name"), "left_semi"))
     posts = distinct_postings(posts).join(levels, F.col("job_title_short") == F.col("role_name"))
-    named = left_join_split_nulls(posts, src.companies.select("company_id", F.col("name").alias("company_name")),
-                                  "company_id")
+    named = posts.join(src.companies.select("company_id", F.col("name").alias("company_name")),
+                       "company_id", "left")
     return named.select("job_id", "job_title_short", "company_name", TS, "salary_year_avg",
                         F.col("priority_lvl").cast("int").alias("priority_lvl"),
                         F.lit(as_of).cast("timestamp_ntz").alias("updated_at"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentmart.functions import first_known, null_if_zero, round_half_even_int
-from talentmart.operators.joins import left_join_split_nulls
 from talentmart.plans.common import top_k_ranked
 from talentmart.sources.tables import Sources, distinct_postings
 
@@ -149,14 +148,14 @@ def top_hiring_companies(src: Sources, country: str = "United States", over: int
                          k: int = 10) -> DataFrame:
     """Companies by name with the most postings in ``country``, above ``over`` postings.
 
-    Postings without a known company form one NULL-named group. NULL company ids are
-    kept out of the join's shuffle, and AQE splits a hot company's join partition.
+    Postings without a known company form one NULL-named group. Postings are counted per
+    company id first, so the join sees one row per company.
     """
     posts = distinct_postings(src.jobs.filter(F.col("job_country") == F.lit(country))
                               .select("job_id", "company_id"))
-    named = left_join_split_nulls(posts, src.companies.select("company_id", "name"), "company_id")
-    counts = (named.groupBy(F.col("name").alias("company_name"))
-              .agg(F.count(F.lit(1)).alias("posting_count"))
+    per_id = posts.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = (per_id.join(src.companies.select("company_id", "name"), "company_id", "left")
+              .groupBy(F.col("name").alias("company_name")).agg(F.sum("n").alias("posting_count"))
               .filter(F.col("posting_count") > over))
     ranked = top_k_ranked(counts, [F.desc("posting_count"), F.asc_nulls_last("company_name")], k)
     return ranked.select("rank", "company_name", "posting_count")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from talentmart.catalog import TableStore
 from talentmart.operators.changes import delete_where, require_unique, update_where, upsert
-from talentmart.operators.joins import left_join_split_nulls
 from talentmart.operators.quality import pk_check
 from talentmart.schemas import FACT_COLUMNS
 from talentmart.session import checkpoint_dir
@@ -25,11 +24,13 @@ STAGING_COLUMNS = FACT_COLUMNS + ["company_name"]
 CUTOFF = dt.datetime(2024, 1, 1)
 
 
-def staging_flat(src: Sources) -> DataFrame:
-    """Every distinct posting with all fact columns and its company's name."""
-    posts = distinct_postings(src.jobs)
-    named = left_join_split_nulls(posts, src.companies.select("company_id", F.col("name").alias("company_name")),
-                                  "company_id")
+def staging_flat(src: Sources, since: dt.datetime | None = None) -> DataFrame:
+    """Every distinct posting, or those from ``since`` on, with all fact columns and its company's name."""
+    jobs = src.jobs
+    if since is not None:
+        jobs = jobs.filter(F.col("job_posted_date") >= F.lit(since).cast("timestamp_ntz"))
+    named = distinct_postings(jobs).join(
+        src.companies.select("company_id", F.col("name").alias("company_name")), "company_id", "left")
     return named.select(*STAGING_COLUMNS)
 
 
@@ -54,7 +55,7 @@ def reload_postings_from(store: TableStore, src: Sources, cutoff: dt.datetime =
     table definition stays as it is.
     """
     target_schema = store.spark.table(name).schema
-    rows = staging_flat(src).filter(F.col("job_posted_date") >= F.lit(cutoff).cast("timestamp_ntz"))
+    rows = staging_flat(src, since=cutoff)
     aligned = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target_schema.fields])
     return store.publish(name, aligned, [pk_check(["job_id"])])
 

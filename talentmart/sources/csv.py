@@ -30,15 +30,15 @@ def _typed(raw: DataFrame, field: T.StructField):
 
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               multiline: bool = False) -> DataFrame:
+               multiline: bool = True) -> DataFrame:
     """Read a headed CSV, keep the named columns and cast them to ``schema``.
 
     Values are read as text and converted with ``try_cast``, so a value that does not
     parse becomes NULL and can be found by comparing against the raw text (see
     :func:`cast_failures`). Doubled quotes inside quoted fields are unescaped; an
-    unquoted empty field is NULL and a quoted one is the empty string. By default
-    files are split across tasks by size; ``multiline=True`` allows quoted fields
-    that span lines, at the cost of reading each file in a single task.
+    unquoted empty field is NULL and a quoted one is the empty string. Quoted
+    fields may span lines, for which each file is read in a single task;
+    ``multiline=False`` splits large files across tasks if no field spans lines.
     """
     raw = _raw(spark, path, multiline)
     if schema is None:
@@ -50,7 +50,7 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 
 def cast_failures(spark: SparkSession, path: str, schema: T.StructType,
-                  multiline: bool = False) -> DataFrame:
+                  multiline: bool = True) -> DataFrame:
     """Rows of a headed CSV with a non-empty value that does not convert to its type."""
     raw = _raw(spark, path, multiline)
     bad = F.lit(False)
@@ -61,7 +61,7 @@ def cast_failures(spark: SparkSession, path: str, schema: T.StructType,
                                    for c in raw.columns])
 
 
-def read_csv_sources(spark: SparkSession, csv_dir: str, multiline: bool = False) -> Sources:
+def read_csv_sources(spark: SparkSession, csv_dir: str, multiline: bool = True) -> Sources:
     """The four warehouse sources from ``{csv_dir}/{name}.csv``, typed by their schemas.
 
     The two role rule tables are read too when their files are present. Each table

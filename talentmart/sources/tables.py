@@ -99,11 +99,12 @@ def distinct_postings(jobs: DataFrame) -> DataFrame:
     """One row per job_id: rows sharing a job_id are exact copies of one posting.
 
     Filter before calling this where possible: a filter on any column keeps or drops
-    all copies of a posting alike, and shrinks the shuffle on job_id.
+    all copies of a posting alike, and shrinks the shuffle on job_id. Copies are equal in
+    every column, so whole rows are compared by hash, without a sort.
     """
-    return jobs.dropDuplicates(["job_id"])
+    return jobs.repartition("job_id").distinct()
 
 
 def distinct_bridge(bridge: DataFrame) -> DataFrame:
-    """One row per (job_id, skill_id) pair of the posting-skill bridge."""
-    return bridge.dropDuplicates(["job_id", "skill_id"])
+    """One row per (job_id, skill_id) pair of the posting-skill bridge, partitioned by job_id."""
+    return bridge.repartition("job_id").dropDuplicates(["job_id", "skill_id"])
