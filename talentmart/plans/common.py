@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentmart.operators.joins import bounded_broadcast
-from talentmart.sources.tables import Sources, distinct_postings
+from talentmart.sources.tables import Sources
 
 
 def top_k_ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -31,8 +31,8 @@ def remote_title_skill_rows(src: Sources, title: str, salaried_only: bool = Fals
     cond = (F.col("job_title_short") == F.lit(title)) & (F.col("job_work_from_home") == F.lit(True))
     if salaried_only:
         cond = cond & F.col("salary_year_avg").isNotNull()
-    posts = distinct_postings(
-        src.jobs.filter(cond).select("job_id", "salary_year_avg"))
+    # Keyed by job_id alone, the salary is not read when a query does not use it.
+    posts = src.jobs.filter(cond).select("job_id", "salary_year_avg").dropDuplicates(["job_id"])
     pairs = (posts.join(src.bridge.select("job_id", "skill_id"), "job_id")
              .dropDuplicates(["job_id", "skill_id"]))
     skills = bounded_broadcast(src.skills.select("skill_id", "skills"))

@@ -101,6 +101,7 @@ def distinct_postings(jobs: DataFrame) -> DataFrame:
     Filter before calling this where possible: a filter on any column keeps or drops
     all copies of a posting alike, and shrinks the shuffle on job_id. Copies are equal in
     every column, so whole rows are compared by hash, without a sort.
+    Every column of ``jobs`` is read for that, so select the needed ones first.
     """
     return jobs.repartition("job_id").distinct()
 
