@@ -2,7 +2,8 @@
 
 Every licence has a label, the keyword that must occur in a text before its rules are tried,
 and a pattern of its name in lower-case words with single spaces. Each name is looked for in
-several kinds of notice, the most telling first.
+several kinds of notice, the most telling first. Identifiers of the SPDX list have rules of
+their own. Abbreviations that are also common words or names count only in a notice.
 """
 
 from __future__ import annotations
@@ -10,6 +11,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 VERSION = r"(?: (?:version|v))?"
+NUMBER = rf"{VERSION} v?"
+SHORT_NUMBER = r"(?: version)? ?v? ?"
+LATER = r"(?: only| or later)?"
 
 # label, keyword, name
 NAMES = [
@@ -27,20 +31,28 @@ NAMES = [
     ("cc-by", "creative commons", r"creative commons attribution"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cc0", "creative commons", r"creative commons zero"),
-    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public licen[cs]e{VERSION} 3(?: 0)?"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public licen[cs]e{NUMBER}3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"),
-    ("lgpl-3.0", "lesser general", rf"(?:gnu )?lesser general public licen[cs]e{VERSION} 3(?: 0)?"),
-    ("lgpl-2.1", "lesser general", rf"(?:gnu )?lesser general public licen[cs]e{VERSION} 2 1"),
+    ("lgpl-3.0", "lesser general", rf"(?:gnu )?lesser general public licen[cs]e{NUMBER}3(?: 0)?"),
+    ("lgpl-2.1", "lesser general", rf"(?:gnu )?lesser general public licen[cs]e{NUMBER}2 1"),
     ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e"),
     ("lgpl-2.0", "library general", r"(?:gnu )?library general public licen[cs]e"),
-    ("gpl-3.0", "general public", rf"(?:gnu )?general public licen[cs]e{VERSION} 3(?: 0)?"),
-    ("gpl-2.0", "general public", rf"(?:gnu )?general public licen[cs]e{VERSION} 2(?: 0)?"),
+    ("gpl-3.0", "general public", rf"(?:gnu )?general public licen[cs]e{NUMBER}3(?: 0)?"),
+    ("gpl-2.0", "general public", rf"(?:gnu )?general public licen[cs]e{NUMBER}2(?: 0)?"),
     ("gpl", "general public", r"(?:gnu )?general public licen[cs]e"),
-    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?"),
-    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?"),
+    ("agpl-3.0", "agpl", rf"(?:gnu )?agpl{SHORT_NUMBER}3(?: 0)?{LATER}"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl-3.0", "lgpl", rf"(?:gnu )?lgpl{SHORT_NUMBER}3(?: 0)?{LATER}"),
+    ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl{SHORT_NUMBER}2 1{LATER}"),
+    ("lgpl-2.0", "lgpl", rf"(?:gnu )?lgpl{SHORT_NUMBER}2(?: 0)?{LATER}"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-3.0", "gpl", rf"(?:gnu )?gpl{SHORT_NUMBER}3(?: 0)?{LATER}"),
+    ("gpl-2.0", "gpl", rf"(?:gnu )?gpl{SHORT_NUMBER}2(?: 0)?{LATER}"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gfdl", "fdl", r"gfdl|gnu fdl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
-    ("apache-2.0", "apache", rf"apache(?: software)?(?: licen[cs]e)?{VERSION} 2(?: 0)?"),
-    ("apache-1.1", "apache", rf"apache(?: software)? licen[cs]e{VERSION} 1 1"),
+    ("apache-2.0", "apache", rf"apache(?: software)?(?: licen[cs]e)?{NUMBER}2(?: 0)?"),
+    ("apache-1.1", "apache", rf"apache(?: software)? licen[cs]e{NUMBER}1 1"),
     ("apache", "apache", r"apache(?: software)? licen[cs]e"),
     ("mit", "mit", r"(?:the )?mit(?: x11)? licen[cs]e"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
@@ -48,11 +60,11 @@ NAMES = [
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[cs]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e"),
     ("0bsd", "0bsd", r"0bsd"),
-    ("mpl-2.0", "mozilla", rf"mozilla public licen[cs]e{VERSION} 2(?: 0)?"),
-    ("mpl-1.1", "mozilla", rf"mozilla public licen[cs]e{VERSION} 1 1"),
+    ("mpl-2.0", "mozilla", rf"mozilla public licen[cs]e{NUMBER}2(?: 0)?"),
+    ("mpl-1.1", "mozilla", rf"mozilla public licen[cs]e{NUMBER}1 1"),
     ("mpl", "mozilla", r"mozilla public licen[cs]e"),
-    ("epl-2.0", "eclipse", rf"eclipse public licen[cs]e{VERSION} 2(?: 0)?"),
-    ("epl-1.0", "eclipse", rf"eclipse public licen[cs]e(?:{VERSION} 1(?: 0)?)?"),
+    ("epl-2.0", "eclipse", rf"eclipse public licen[cs]e{NUMBER}2(?: 0)?"),
+    ("epl-1.0", "eclipse", rf"eclipse public licen[cs]e(?:{NUMBER}1(?: 0)?)?"),
     ("eupl", "european union", r"european union public licen[cs]e"),
     ("cddl", "common development", r"common development and distribution licen[cs]e"),
     ("isc", "isc", r"isc licen[cs]e"),
@@ -60,7 +72,7 @@ NAMES = [
     ("bsl-1.0", "boost", r"boost software licen[cs]e"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("artistic-2.0", "artistic", rf"artistic licen[cs]e{VERSION} 2(?: 0)?"),
+    ("artistic-2.0", "artistic", rf"artistic licen[cs]e{NUMBER}2(?: 0)?"),
     ("artistic", "artistic", r"artistic licen[cs]e"),
     ("psf", "python software", r"python software foundation licen[cs]e"),
     ("php", "php", r"php licen[cs]e"),
@@ -75,6 +87,57 @@ NAMES = [
     ("public-domain", "public domain", r"(?:in|into|to) the public domain"),
 ]
 
+# label, keyword, abbreviation that has other meanings too
+ABBREVIATIONS = [
+    ("mit", " mit", r"mit(?: x11)?"),
+    ("isc", " isc", r"isc"),
+    ("zlib", " zlib", r"zlib(?: libpng)?"),
+    ("bsd", " bsd", r"bsd"),
+    ("mpl-2.0", " mpl", rf"mpl{SHORT_NUMBER}2(?: 0)?"),
+    ("mpl-1.1", " mpl", rf"mpl{SHORT_NUMBER}1 1"),
+    ("mpl", " mpl", r"mpl"),
+    ("epl-2.0", " epl", rf"epl{SHORT_NUMBER}2(?: 0)?"),
+    ("epl-1.0", " epl", rf"epl(?:{SHORT_NUMBER}1(?: 0)?)?"),
+    ("apache-2.0", " asl", rf"asl{SHORT_NUMBER}2(?: 0)?"),
+    ("apache", " apache", r"apache"),
+    ("eupl", " eupl", rf"eupl(?:{SHORT_NUMBER}1(?: \d)?)?"),
+    ("cddl", " cddl", rf"cddl(?:{SHORT_NUMBER}1(?: \d)?)?"),
+    ("bsl-1.0", " bsl", r"bsl 1 0"),
+    ("bsl-1.1", " b", r"busl(?: 1 1)?|bsl 1 1"),
+    ("artistic-2.0", " artistic", r"artistic 2 0"),
+    ("psf", " psf", r"psfl?"),
+    ("ofl-1.1", " ofl", r"ofl(?: 1 1)?"),
+    ("odbl", " odbl", r"odbl(?: 1 0)?"),
+    ("odc-by", " odc", r"odc by(?: 1 0)?"),
+    ("pddl", " pddl", r"pddl(?: 1 0)?"),
+    ("ms-pl", " ms", r"ms ?pl"),
+    ("sspl", " sspl", rf"sspl(?:{SHORT_NUMBER}1(?: 0)?)?"),
+]
+
+# confidence, pattern with the place of the abbreviation
+SHORT_NOTICES = [
+    (0.95, r"(?:licen[cs]ed|released|distributed|published|available|provided|offered|covered)"
+           r"(?: to you)? under(?: the)?(?: terms of)?(?: the)? (?:{name})"),
+    (0.55, r"(?:{name}) licen[cs]ed?"),
+    (0.5, r"licen[cs]e (?:{name})"),
+]
+
+# label, its identifiers in the SPDX list
+SPDX = {
+    "mit": "MIT MIT-0 X11", "isc": "ISC", "zlib": "Zlib", "0bsd": "0BSD", "bsd-2-clause": "BSD-2-Clause",
+    "bsd-3-clause": "BSD-3-Clause", "bsd-4-clause": "BSD-4-Clause", "apache-2.0": "Apache-2.0",
+    "apache-1.1": "Apache-1.1", "apache": "Apache-1.0", "mpl-2.0": "MPL-2.0", "mpl-1.1": "MPL-1.1", "mpl": "MPL-1.0",
+    "epl-2.0": "EPL-2.0", "epl-1.0": "EPL-1.0", "agpl-3.0": "AGPL-3.0", "agpl": "AGPL-1.0", "lgpl-3.0": "LGPL-3.0",
+    "lgpl-2.1": "LGPL-2.1", "lgpl-2.0": "LGPL-2.0", "gpl-3.0": "GPL-3.0", "gpl-2.0": "GPL-2.0", "gpl": "GPL-1.0",
+    "gfdl": "GFDL-1.1 GFDL-1.2 GFDL-1.3", "eupl": "EUPL-1.0 EUPL-1.1 EUPL-1.2", "cddl": "CDDL-1.0 CDDL-1.1",
+    "bsl-1.0": "BSL-1.0", "bsl-1.1": "BUSL-1.1", "unlicense": "Unlicense", "wtfpl": "WTFPL",
+    "artistic-2.0": "Artistic-2.0", "artistic": "Artistic-1.0", "psf": "PSF-2.0 Python-2.0", "php": "PHP-3.0 PHP-3.01",
+    "ofl-1.1": "OFL-1.1", "odbl": "ODbL-1.0", "odc-by": "ODC-By-1.0", "pddl": "PDDL-1.0", "ms-pl": "MS-PL",
+    "sspl": "SSPL-1.0", "elastic": "Elastic-2.0", "cc0": "CC0-1.0",
+    **{f"cc-{kind}": " ".join(f"CC-{kind}-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0"))
+       for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")},
+}
+
 # confidence, pattern with the place of the name
 NOTICES = [
     (1.0, r"spdx licen[cs]e identifier {name}"),
@@ -104,8 +167,18 @@ class Rule(NamedTuple):
     confidence: float
 
 
+def spdx_rules() -> list[Rule]:
+    """One rule per identifier, which may stand anywhere in an expression of identifiers."""
+    plain = lambda name: name.lower().replace("-", " ").replace(".", " ")
+    words = r"(?:[a-z0-9\x01]{1,12} )?" * 10
+    before = f"(?<=spdx license identifier |spdx license identifier {words}(?:or|and) )"
+    return [Rule(label, "spdx", f"{before}{plain(name)}{LATER}(?= )", 1.0)
+            for label, names in SPDX.items() for name in names.split()]
+
+
 def rules() -> list[Rule]:
     """All signatures, the first to be tried first: by kind of notice, then as listed."""
-    named = [Rule(label, keyword, notice.format(name=name), confidence)
-             for confidence, notice in NOTICES for label, keyword, name in NAMES]
-    return sorted(named + [Rule(l, k, p, c) for l, k, c, p in PHRASES], key=lambda r: -r.confidence)
+    named = [Rule(label, keyword, notice.replace("{name}", f"(?:{name})"), confidence)
+             for notices, names in ((NOTICES, NAMES), (SHORT_NOTICES, ABBREVIATIONS))
+             for confidence, notice in notices for label, keyword, name in names]
+    return sorted(spdx_rules() + named + [Rule(l, k, p, c) for l, k, c, p in PHRASES], key=lambda r: -r.confidence)
