@@ -84,4 +84,4 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """The documents that stay, once each, with all their columns."""
     marked = exact_duplicates(docs, id_col=id_col, text_col=text_col)
-    return keep_documents(docs, marked.where("kept"), id_col)
+    return keep_documents(docs, marked.where("kept"), id_col, text_col)

@@ -57,6 +57,11 @@ def apportion(parts: DataFrame, group: list[str], votes: str, seats: Column) ->
     return (won.groupBy(*parts.columns).agg((F.first("_sure") + F.sum("_won")).alias("quota")))
 
 
+def drawn(seed: int, id_col: str, text_col: str) -> Column:
+    """A seeded hash of a document's id and text, also where these are NULL."""
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5,
                 cap: float = 2.0, block_words: int = 16, shard_documents: int = 4_000,
                 seed: int = 11, id_col: str = "doc_id", text_col: str = "text",
@@ -65,8 +70,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
 
     ``weights`` repeat over the sources in code point order, NULL last. Columns: the id,
     ``size`` (words split at ASCII white space; 0 for NULL), ``source``, ``source_size``,
-    ``target`` (words wanted of the source), ``taken`` (repeats counted) and ``first_word``
-    (where the taken words start; they go on from the first word after the last). No
+    ``target`` (words wanted of the source), ``taken`` (repeats counted) and ``draw`` (a hash
+    of id and text). No
     document gives more than ``cap`` times its words. Reruns agree. Repeated rows count
     each, NULL ids are kept, empty texts give nothing, and an empty table gives no rows.
 
@@ -78,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw")).checkpoint()
+        drawn(seed, id_col, text_col).alias("draw")).checkpoint()
     ranked = (sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
               .withColumn("rank", F.row_number().over(
                   Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last()))))
@@ -104,15 +109,24 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
     rest = F.greatest(F.lit(0), F.least(F.col("size"), F.col("wanted") - F.col("_rounds") * F.col("words") - F.col("_start")))
     return (placed.withColumn("_start", start).withColumn("_rounds", rounds)
             .select(F.col("id").alias(id_col), "size", "source", "source_size", "target",
-                    (F.col("_rounds") * F.col("size") + rest).cast("long").alias("taken")))
+                    (F.col("_rounds") * F.col("size") + rest).cast("long").alias("taken"), "draw"))
 
 
-def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             seed: int = 11, **options) -> DataFrame:
     """The mixed documents with all their columns: whole as often as they are taken whole,
-    then cut after the last word taken once more."""
-    mixed = mix_sources(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0").select(
-        F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = docs.join(mixed.distinct(), F.col(id_col) == F.col("_id")).withColumn(
+    then cut after the last word taken once more.
+
+    Documents meet their share by a hash of id and text, so those without an id take part and
+    texts that share an id are told apart. Equal rows are numbered and get one share each.
+    """
+    mixed = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **options).select(
+        F.col("draw").alias("_draw"), F.col("source").alias("_source"), F.col("size").alias("_size"),
+        F.col("taken").alias("_taken"))
+    number = lambda source: F.row_number().over(Window.partitionBy("_draw").orderBy(source))
+    shares = mixed.withColumn("_nth", number("_source")).where("_taken > 0").drop("_source")
+    numbered = docs.withColumn("_draw", drawn(seed, id_col, text_col)).withColumn("_nth", number(source_col))
+    copies = numbered.join(shares, ["_draw", "_nth"]).withColumn(
         "_from", F.explode(F.expr("sequence(0L, _taken - 1, _size)")))
     words = F.regexp_extract_all(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     left = (F.col("_taken") - F.col("_from")).cast("int")
