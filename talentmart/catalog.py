@@ -85,6 +85,20 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def append(self, name: str, df: DataFrame, key: list[str] | None = None) -> None:
+        """Insert rows into a published table, matching columns by name and type.
+
+        With ``key``, rows whose key the table already holds are left out, so that an
+        append which stopped half-way can be repeated. Keys are otherwise not checked.
+        """
+        table = self.spark.table(name)
+        rows = df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in table.schema.fields])
+        if key:
+            # The table is searched for the new keys, which are few beside its own.
+            held = table.select(*key).join(rows.select(*key).distinct(), key, "left_semi")
+            rows = rows.join(held.distinct(), key, "left_anti")
+        rows.write.insertInto(name)
+
     def publish(self, name: str, df: DataFrame, checks: Iterable[Check] = ()) -> DataFrame:
         """Write, check and register one table; see :meth:`publish_many`."""
         return self.publish_many({name: (df, list(checks))})[name]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentmart.catalog import TableStore
 from talentmart.operators import changes
-from talentmart.plans import (dates, demand, employers, joins, marts, nested, pipeline, profile, salaries,
+from talentmart.plans import (dates, deliveries, demand, employers, joins, marts, nested, pipeline, profile, salaries,
                               sampling, sets, skills, staging, text, warehouse, windows)
 from talentmart.session import configure
 from talentmart.sources import delivery
@@ -537,6 +537,13 @@ def csv_column_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.detected_types(_delivery(spark, source_dir))
 
 
+def delivery_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, append the next delivery, and give every record's outcome."""
+    store, src = _store(spark, source_dir)
+    warehouse.load_warehouse(store, src)
+    return deliveries.load_delivery(store, _delivery(spark, source_dir), store.run_id)
+
+
 def masked_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered job titles with the user names of e-mail addresses removed."""
     return delivery.masked_job_titles(_delivery(spark, source_dir))

@@ -43,26 +43,23 @@ def split_record(record: Column) -> Column:
                   F.transform(F.regexp_extract_all(led, F.lit(FIELD), F.lit(0)), bare))
 
 
-def delivered_values(delivery: DataFrame) -> DataFrame:
-    """``record_id``, ``source`` and ``values``: the column name, type and text of every field.
+def checked_records(delivery: DataFrame) -> DataFrame:
+    """``record_id``, ``source`` and ``record`` with its ``values`` and ``bad_values``.
 
-    Empty fields are NULL. Records of unknown sources, and those without exactly one field
-    for each column of their source, are left out.
+    ``values`` has the column name, type and text of every field, with empty fields as NULL. It is
+    NULL if the source is unknown or the record does not have exactly one field for each of its
+    columns. ``bad_values`` has the column name and text of those that do not convert.
     """
     columns = F.lit(None)
     for name, (schema, _key) in schemas.SOURCES.items():
         declared = F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type"))
                              for f in schema.fields])
         columns = F.when(F.col("source") == name, declared).otherwise(columns)
-    split = delivery.select("record_id", "source", columns.alias("columns"), split_record(F.col("record")).alias("fields"))
+    split = delivery.select("record_id", "source", "record", columns.alias("columns"), split_record(F.col("record")).alias("fields"))
     values = F.transform("columns", lambda c, i: F.struct(
         c["name"].alias("column_name"), c["type"].alias("type"),
         F.nullif(F.get("fields", i), F.lit("")).alias("value")))
-    return split.where(F.size("fields") == F.size("columns")).select("record_id", "source", values.alias("values"))
-
 
-def delivery_cast_failures(delivery: DataFrame) -> DataFrame:
-    """Records with a value that does not convert to its column's type, and those values."""
     def bad(v: Column) -> Column:
         fits = F.lit(True)
         for type_name in ("bigint", "double", "boolean", "timestamp_ntz"):
@@ -70,9 +67,19 @@ def delivery_cast_failures(delivery: DataFrame) -> DataFrame:
         return v["value"].isNotNull() & ~fits
 
     found = F.transform(F.filter("values", bad), lambda v: F.struct(v["column_name"], v["value"]))
-    return (delivered_values(delivery)
-            .select("record_id", "source", found.cast("array<struct<column_name:string,value:string>>").alias("bad_values"))
-            .where(F.size("bad_values") > 0))
+    return (split.withColumn("values", F.when(F.size("fields") == F.size("columns"), values))
+            .select("record_id", "source", "record", "values",
+                    found.cast("array<struct<column_name:string,value:string>>").alias("bad_values")))
+
+
+def delivered_values(delivery: DataFrame) -> DataFrame:
+    """``record_id``, ``source`` and ``values`` of the records that have all their fields."""
+    return checked_records(delivery).where("values IS NOT NULL").select("record_id", "source", "values")
+
+
+def delivery_cast_failures(delivery: DataFrame) -> DataFrame:
+    """Records with a value that does not convert to its column's type, and those values."""
+    return checked_records(delivery).where(F.size("bad_values") > 0).select("record_id", "source", "bad_values")
 
 
 def detected_types(delivery: DataFrame) -> DataFrame:
