@@ -241,9 +241,13 @@ def job_skill_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
     return nested.job_skill_arrays(src)
 
 def salary_by_skill_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Median salary per skill type."""
-    src = load(spark, source_dir)
-    return nested.salary_by_skill_type(src)
+    """Median salary per skill type, from the skill lists stored in the flat mart."""
+    return nested.salary_by_skill_type(flat_postings(spark, source_dir))
+
+
+def skill_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Skills that are asked for together, from the skill lists stored in the flat mart."""
+    return nested.skill_pairs(flat_postings(spark, source_dir))
 
 
 # Window analyses -------------------------------------------------------------

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentmart.operators.joins import bounded_broadcast
+from talentmart.operators.order import first_rows
 from talentmart.sources.tables import Sources
 
 
 def top_k_ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` numbered 1..k.
-
-    ``row_number`` filtered by ``<= k`` is planned as a per-partition group limit
-    before the single-partition window, so only ``k`` rows per partition move.
-    """
-    w = Window.orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-            .filter(F.col(rank_col) <= k))
+    """The first ``k`` rows in ``order`` numbered 1..k; see :func:`first_rows`."""
+    return first_rows(df, order, k, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def remote_title_skill_rows(src: Sources, title: str, salaried_only: bool = False) -> DataFrame:

@@ -6,10 +6,11 @@ are collected inside a one-field struct, because ``collect_list`` skips bare NUL
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentmart.operators.joins import bounded_broadcast
+from talentmart.operators.order import exact_medians
 from talentmart.sources.tables import Sources, distinct_postings
 
 
@@ -74,14 +75,37 @@ def job_skill_arrays(src: Sources) -> DataFrame:
                     F.transform("_s", lambda x: x["v"]).alias("skills")))
 
 
-def salary_by_skill_type(src: Sources) -> DataFrame:
-    """Median yearly salary per skill type; a posting counts once per known skill."""
-    rows = known_posting_skills(src)
-    posts = distinct_postings(src.jobs.select("job_id", "salary_year_avg"))
-    return (rows.select("job_id", "type").join(posts, "job_id")
-            .groupBy(F.col("type").alias("skill_type"))
-            .agg(F.median("salary_year_avg").alias("median_salary"),
-                 F.count(F.lit(1)).alias("skill_rows")))
+def salary_by_skill_type(flat: DataFrame) -> DataFrame:
+    """Median yearly salary per skill type; a posting counts once for each skill in its list.
+
+    ``flat`` is the flat mart, whose stored lists are unnested.
+    """
+    rows = flat.select("salary_year_avg", F.inline("skills_and_types")).select(F.col("type").alias("skill_type"), "salary_year_avg")
+    medians = exact_medians(rows, "salary_year_avg", "skill_type", "median_salary").withColumnRenamed("skill_type", "_type")
+    counts = rows.groupBy("skill_type").agg(F.count("*").alias("skill_rows"))
+    return (counts.join(medians, F.col("skill_type").eqNullSafe(F.col("_type")), "left")
+            .select("skill_type", "median_salary", "skill_rows"))
+
+
+def skill_pairs(flat: DataFrame) -> DataFrame:
+    """Skill names that stand together in postings' lists, and how much more often than chance.
+
+    ``flat`` is the flat mart. Every list gives its pairs of distinct names, and each name
+    paired with itself, so that one count per pair also holds the postings of single names.
+    Counts are combined before they are shuffled, so a skill in every posting costs one row per
+    task. ``lift`` is 1 where two skills meet as often as they would by chance.
+    """
+    names = F.array_sort(F.array_distinct(F.filter(F.transform("skills_and_types", lambda s: s["name"]), lambda n: n.isNotNull())))
+    pairs = F.flatten(F.transform(names, lambda a, i: F.transform(
+        F.slice(names, i + 1, F.size(names)), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))
+    counts = flat.select(F.inline(pairs)).groupBy("skill_a", "skill_b").agg(F.count("*").alias("postings_count"))
+    alone = F.when(F.col("skill_a") == F.col("skill_b"), F.col("postings_count"))
+    # At most one row per pair of names in the skill dimension.
+    counts = counts.withColumns({f"_{s}": F.max(alone).over(Window.partitionBy(s)) for s in ("skill_a", "skill_b")})
+    postings = flat.agg(F.count("*")).scalar()
+    return counts.where("skill_a <> skill_b").select(
+        "skill_a", "skill_b", "postings_count",
+        (F.col("postings_count") * postings / (F.col("_skill_a").cast("double") * F.col("_skill_b"))).alias("lift"))
 
 
 _KNOWN = """(SELECT DISTINCT b.job_id, b.skill_id, s.skills, s.type

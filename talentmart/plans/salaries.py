@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentmart.functions import first_known, null_if_zero, round_half_even_int
+from talentmart.operators.order import exact_medians
 from talentmart.plans.common import top_k_ranked
 from talentmart.sources.tables import Sources, distinct_postings
 
@@ -73,7 +74,7 @@ def remote_premium(src: Sources, country: str = "United States") -> DataFrame:
 def market_median_beside_salary(src: Sources) -> DataFrame:
     """Every salaried posting with the market-wide median salary on each row."""
     posts = _salaried(src, "job_title_short")
-    market = posts.agg(F.median(SALARY)).scalar()
+    market = exact_medians(posts, SALARY).scalar()
     return posts.select("job_id", "job_title_short", SALARY,
                         market.alias("market_median_salary"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentmart.sources.tables import Sources, distinct_postings
@@ -13,12 +13,9 @@ def random_sample_postings(src: Sources, n: int = 10, seed: int = 42) -> DataFra
 
     Each posting's place in the draw is a seeded 64-bit hash of its job_id, so every
     posting is equally likely and the same seed gives the same sample however the
-    data is partitioned. Copies of a posting share a hash and therefore a dense rank;
-    the ``<= n`` filter runs per partition before one small window, so only ``n``
-    postings per partition (with their copies) leave their task.
+    data is partitioned. The draw only sees job_ids; the other columns are read for
+    the postings drawn.
     """
     h = F.xxhash64(F.col("job_id"), F.lit(seed))
-    w = Window.orderBy(h, F.col("job_id"))
-    drawn = (src.jobs.select("job_id", "job_title_short", "job_title")
-             .withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= n).drop("_r"))
-    return distinct_postings(drawn)
+    drawn = src.jobs.select("job_id").distinct().orderBy(h, "job_id").limit(n)
+    return distinct_postings(src.jobs.select("job_id", "job_title_short", "job_title").join(drawn, "job_id", "left_semi"))

@@ -2,17 +2,18 @@
 
 None of these puts a whole title or company into one task: per-title means are an
 aggregate joined back, running totals and neighbour lookups are split by day (see
-``talentmart.operators.windows``), and global ranks only rank the rows that can
-reach the top k.
+``talentmart.operators.windows``), and ranks are counted per pay value (see
+``talentmart.operators.order``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentmart.operators.joins import bounded_broadcast
 from talentmart.operators.keys import surrogate_keys
+from talentmart.operators.order import counted_values, first_rows
 from talentmart.operators.windows import company_neighbour, running_totals
 from talentmart.schemas import FACT_COLUMNS
 from talentmart.sources.tables import Sources, distinct_postings
@@ -57,43 +58,31 @@ def running_sum_hourly_pay(src: Sources, title: str = "Data Engineer") -> DataFr
                        F.col("_sum").alias("running_total_hourly_by_title"))
 
 
-def _kth_highest(posts: DataFrame, k: int):
-    """The k-th largest pay over distinct postings, as a scalar column.
-
-    ``dense_rank`` over (pay, job_id) gives every copy of a posting the same rank, and
-    its ``<= k`` filter is applied per partition before the single-partition window.
-    """
-    w = Window.orderBy(F.col(HOURLY).desc(), F.col("job_id").asc())
-    top = posts.select("job_id", HOURLY).withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= k)
-    return top.agg(F.min(HOURLY)).scalar()
-
-
-def _top_hourly(src: Sources, k: int, *cols: str) -> DataFrame:
-    """Distinct hourly-paid postings whose pay is at least the k-th highest."""
-    raw = src.jobs.filter(F.col(HOURLY).isNotNull())
-    cutoff = _kth_highest(raw, k)
-    return distinct_postings(raw.filter(F.col(HOURLY) >= cutoff).select("job_id", *cols, HOURLY))
-
-
 def top_hourly_pay_rank(src: Sources, k: int = 10) -> DataFrame:
     """Postings ranked within the top k by hourly pay, ties included (rank with gaps).
 
-    A posting's rank counts only postings paid more, all of which are at or above
-    the k-th highest pay, so ranking just those rows gives the global rank.
+    Ranks come from the number of postings per pay value. Only values ranked within k meet
+    the postings again, so any number of tied postings stays spread over the tasks.
     """
-    top = _top_hourly(src, k, "job_title_short", "company_id")
-    w = Window.orderBy(F.col(HOURLY).desc())
-    return (top.withColumn("rank_hourly_salary", F.rank().over(w).cast("int"))
-            .filter(F.col("rank_hourly_salary") <= k)
-            .select("job_id", "job_title_short", "company_id", HOURLY, "rank_hourly_salary"))
+    ranks = (counted_values(_hourly(src, HOURLY), HOURLY, descending=True).where(F.col("before") < k)
+             .select(HOURLY, (F.col("before") + 1).cast("int").alias("rank_hourly_salary")))
+    top = src.jobs.select("job_id", "job_title_short", "company_id", HOURLY).join(ranks, HOURLY)
+    return distinct_postings(top.select("job_id", "job_title_short", "company_id", HOURLY, "rank_hourly_salary"))
 
 
 def top_hourly_pay_rank_in_title(src: Sources, k: int = 10) -> DataFrame:
-    """The best-paid postings overall (pay at least the k-th highest) with their in-title rank."""
-    top = _top_hourly(src, k, "job_title_short")
-    w = Window.partitionBy("job_title_short").orderBy(F.col(HOURLY).desc())
-    return top.select("job_id", "job_title_short", HOURLY,
-                      F.rank().over(w).cast("int").alias("rank_hourly_salary"))
+    """The best-paid postings overall (pay at least the k-th highest) with their in-title rank.
+
+    All postings that are paid more than one of these are among them too, so only their pay
+    values are counted per title.
+    """
+    posts = _hourly(src, "job_title_short", HOURLY)
+    reached = counted_values(posts, HOURLY, descending=True).where(F.col("before") < k).agg(F.min(HOURLY)).scalar()
+    high = src.jobs.where(F.col(HOURLY) >= reached).select("job_id", "job_title_short", HOURLY)
+    ranks = counted_values(distinct_postings(high), HOURLY, "job_title_short", descending=True).select(
+        F.col("job_title_short").alias("_title"), F.col(HOURLY).alias("_pay"), (F.col("before") + 1).cast("int").alias("rank_hourly_salary"))
+    ranked = high.join(ranks, (F.col(HOURLY) == F.col("_pay")) & F.col("job_title_short").eqNullSafe(F.col("_title")))
+    return distinct_postings(ranked.select("job_id", "job_title_short", HOURLY, "rank_hourly_salary"))
 
 
 def hourly_pay_dense_rank(src: Sources) -> DataFrame:
@@ -113,13 +102,10 @@ def hourly_pay_dense_rank(src: Sources) -> DataFrame:
 def postings_numbered_by_age(src: Sources, k: int = 20) -> DataFrame:
     """The k oldest postings (NULL dates last, ties by job_id) numbered 1..k."""
     order = [F.col(TS).asc_nulls_last(), F.col("job_id").asc()]
-    # Copies of a posting share a dense rank, so this keeps the k oldest postings
-    # with their copies; the filter runs per partition before one small window.
-    oldest = (src.jobs.withColumn("_r", F.dense_rank().over(Window.orderBy(*order)))
-              .filter(F.col("_r") <= k).drop("_r"))
-    posts = distinct_postings(oldest)
-    return (posts.withColumn("row_num", F.row_number().over(Window.orderBy(*order)).cast("long"))
-            .select("row_num", *FACT_COLUMNS))
+    # Only ids and dates are ordered; the other columns are read for the postings kept.
+    oldest = first_rows(src.jobs.select("job_id", TS).distinct(), order, k, "row_num").select(
+        "job_id", F.col("row_num").cast("long"))
+    return distinct_postings(src.jobs.join(oldest, "job_id").select("row_num", *FACT_COLUMNS))
 
 
 def _salaried(src: Sources) -> DataFrame:
