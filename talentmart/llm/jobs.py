@@ -82,10 +82,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity categories of every document, learned from the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
-    labelled = toxicity.with_categories(docs.join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").distinct()
+    # Only the texts of the few thousand labels drawn are read for training, and none is shuffled.
+    drawn, sizes = toxicity.draw_labels(labels)
+    labelled = toxicity.with_categories(docs.join(F.broadcast(drawn), "doc_id"))
     chain = [*toxicity.TERMS, "toxic"]
-    return toxicity.score_toxicity(docs, toxicity.train(labelled, chain), chain)
+    return toxicity.score_toxicity(docs, toxicity.train(labelled, chain, sizes), chain)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,30 +107,43 @@ def fit_chain(found: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, c
     return ToxicityChain(categories, column, models)
 
 
-def train(labelled: DataFrame, categories: list[str], rows_per_class: int = 1500,
-          id_col: str = "doc_id", text_col: str = "text") -> ToxicityChain | None:
+def draw_labels(labels: DataFrame, label_col: str = "toxic", rows_per_class: int = 1500,
+                id_col: str = "doc_id") -> tuple[DataFrame, dict[bool, int]]:
+    """About ``rows_per_class`` random rows with the label and as many without it.
+
+    Also gives the number of rows of both classes. Rows without a label are left out.
+    """
+    known, is_set = labels.where(F.col(label_col).isNotNull()), F.col(label_col) > 0
+    sizes = {r[0]: r[1] for r in known.groupBy(is_set.alias("is")).count().collect()}
+    draw = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("toxicity sample")), F.lit(1 << 30)) / (1 << 30)
+    share = F.when(is_set, rows_per_class / sizes.get(True, 1)).otherwise(rows_per_class / sizes.get(False, 1))
+    return known.where(draw < share), sizes
+
+
+def train(labelled: DataFrame, categories: list[str], sizes: dict[bool, int] | None = None,
+          text_col: str = "text") -> ToxicityChain | None:
     """Fit a chain on a random sample of labelled documents.
 
-    ``labelled`` has the text and a 0/1 column for each category; the last one also divides
-    the sample, with about ``rows_per_class`` documents of either class, weighted back to
-    their true shares. Rows without a text or a label are left out; None if no class or only
-    one remains. Tasks reduce texts to distinct buckets, so what reaches the driver program
-    has a size bound whatever the texts' lengths.
+    ``labelled`` has the text and a 0/1 column for each category; the last one divides the
+    documents into two classes. Without ``sizes``, a sample is drawn from them. With ``sizes``, the
+    documents are a sample from classes of these sizes, see ``draw_labels``. Either way they are
+    weighted back to the classes' true shares. Rows without a text or a label are left out; None
+    if no class or only one remains. Tasks reduce texts to distinct buckets, so what reaches the
+    driver program has a size bound whatever the texts' lengths.
     """
     bound_batches(labelled.sparkSession)
     rows = labelled.where(" AND ".join(f"`{c}` IS NOT NULL" for c in [text_col, *categories]))
-    sizes = {r[0]: r[1] for r in rows.groupBy((F.col(categories[-1]) > 0).alias("is")).count().collect()}
+    if sizes is None:
+        rows, sizes = draw_labels(rows, categories[-1])
     if len(sizes) < 2:
         return None
-    draw = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("toxicity sample")), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col(categories[-1]) > 0, rows_per_class / sizes[True]).otherwise(rows_per_class / sizes[False])
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [features(text).astype("<i4").tobytes() for text in batch["text"]]
             yield pd.DataFrame({"labels": batch["labels"], "found": found})
 
-    sample = (rows.where(draw < share)
+    sample = (rows
               .select(F.array(*[F.col(c).cast("double") for c in categories]).alias("labels"), F.col(text_col).alias("text"))
               .mapInPandas(reduce, "labels array<double>, found binary").collect())
     sample.sort(key=lambda r: (bytes(r.found), r.labels))
