@@ -98,6 +98,8 @@ class TableStore:
             held = table.select(*key).join(rows.select(*key).distinct(), key, "left_semi")
             rows = rows.join(held.distinct(), key, "left_anti")
         rows.write.insertInto(name)
+        # The rows may belong to a stream's own session, which refreshes only its own view.
+        self.spark.catalog.refreshTable(name)
 
     def publish(self, name: str, df: DataFrame, checks: Iterable[Check] = ()) -> DataFrame:
         """Write, check and register one table; see :meth:`publish_many`."""

@@ -1,9 +1,7 @@
 """Structured Streaming jobs that keep the warehouse current as files land.
 
-Each job watches a landing folder for new Parquet files. A micro-batch validates
-its files, keeps only rows not seen before and commits them as one partition of a
-ledger table (see :mod:`talentmart.streaming.ledger`); stored results are then
-updated from the ledger. The stream's checkpoint records which files were taken,
-and the ledger records which batches were committed, so a stop at any point is
-followed by a restart that neither loses nor repeats a row.
+Landed files are checked first, and the rows of valid ones are stored for the stream that
+uses them. That stream remembers the keys it has seen in Spark's state store, so the work of a
+batch follows its own size. Its checkpoint and its results move on together: a stop at any
+point is followed by a restart that neither loses nor repeats a row.
 """
