@@ -54,7 +54,7 @@ NAMES = [
     ("apache-2.0", "apache", rf"apache(?: software)?(?: licen[cs]e)?{NUMBER}2(?: 0)?"),
     ("apache-1.1", "apache", rf"apache(?: software)? licen[cs]e{NUMBER}1 1"),
     ("apache", "apache", r"apache(?: software)? licen[cs]e"),
-    ("mit", "mit", r"(?:the )?mit(?: x11)? licen[cs]e"),
+    ("mit", " mit ", r"(?:the )?mit(?: x11)? licen[cs]e"),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?"),
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[cs]e)?"),
@@ -67,7 +67,7 @@ NAMES = [
     ("epl-1.0", "eclipse", rf"eclipse public licen[cs]e(?:{NUMBER}1(?: 0)?)?"),
     ("eupl", "european union", r"european union public licen[cs]e"),
     ("cddl", "common development", r"common development and distribution licen[cs]e"),
-    ("isc", "isc", r"isc licen[cs]e"),
+    ("isc", " isc ", r"isc licen[cs]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e"),
     ("bsl-1.0", "boost", r"boost software licen[cs]e"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
@@ -89,10 +89,10 @@ NAMES = [
 
 # label, keyword, abbreviation that has other meanings too
 ABBREVIATIONS = [
-    ("mit", " mit", r"mit(?: x11)?"),
-    ("isc", " isc", r"isc"),
-    ("zlib", " zlib", r"zlib(?: libpng)?"),
-    ("bsd", " bsd", r"bsd"),
+    ("mit", " mit ", r"mit(?: x11)?"),
+    ("isc", " isc ", r"isc"),
+    ("zlib", " zlib ", r"zlib(?: libpng)?"),
+    ("bsd", " bsd ", r"bsd"),
     ("mpl-2.0", " mpl", rf"mpl{SHORT_NUMBER}2(?: 0)?"),
     ("mpl-1.1", " mpl", rf"mpl{SHORT_NUMBER}1 1"),
     ("mpl", " mpl", r"mpl"),
@@ -102,24 +102,27 @@ ABBREVIATIONS = [
     ("apache", " apache", r"apache"),
     ("eupl", " eupl", rf"eupl(?:{SHORT_NUMBER}1(?: \d)?)?"),
     ("cddl", " cddl", rf"cddl(?:{SHORT_NUMBER}1(?: \d)?)?"),
-    ("bsl-1.0", " bsl", r"bsl 1 0"),
-    ("bsl-1.1", " b", r"busl(?: 1 1)?|bsl 1 1"),
+    ("bsl-1.0", " bsl ", r"bsl 1 0"),
+    ("bsl-1.1", " bsl ", r"bsl 1 1"),
+    ("bsl-1.1", " busl ", r"busl(?: 1 1)?"),
     ("artistic-2.0", " artistic", r"artistic 2 0"),
     ("psf", " psf", r"psfl?"),
     ("ofl-1.1", " ofl", r"ofl(?: 1 1)?"),
     ("odbl", " odbl", r"odbl(?: 1 0)?"),
     ("odc-by", " odc", r"odc by(?: 1 0)?"),
     ("pddl", " pddl", r"pddl(?: 1 0)?"),
-    ("ms-pl", " ms", r"ms ?pl"),
+    ("ms-pl", " ms pl ", r"ms pl"),
+    ("ms-pl", " mspl ", r"mspl"),
     ("sspl", " sspl", rf"sspl(?:{SHORT_NUMBER}1(?: 0)?)?"),
 ]
 
-# confidence, pattern with the place of the abbreviation
+# confidence, what must occur in a text too, pattern with the place of the abbreviation
 SHORT_NOTICES = [
-    (0.95, r"(?:licen[cs]ed|released|distributed|published|available|provided|offered|covered)"
+    (0.95, "ed under ", r"(?:licen[cs]ed|released|distributed|published|provided|offered|covered)"
            r"(?: to you)? under(?: the)?(?: terms of)?(?: the)? (?:{name})"),
-    (0.55, r"(?:{name}) licen[cs]ed?"),
-    (0.5, r"licen[cs]e (?:{name})"),
+    (0.95, "available", r"available(?: to you)? under(?: the)?(?: terms of)?(?: the)? (?:{name})"),
+    (0.55, " licen", r"(?:{name}) licen[cs]ed?"),
+    (0.5, " licen", r"licen[cs]e (?:{name})"),
 ]
 
 # label, its identifiers in the SPDX list
@@ -161,16 +164,19 @@ PHRASES = [
 
 
 class Rule(NamedTuple):
+    """A pattern, and two texts that occur wherever it matches."""
+
     label: str
     keyword: str
     pattern: str
     confidence: float
+    cue: str = ""
 
 
 def spdx_rules() -> list[Rule]:
     """One rule per identifier, which may stand anywhere in an expression of identifiers."""
     plain = lambda name: name.lower().replace("-", " ").replace(".", " ")
-    words = r"(?:[a-z0-9\x01]{1,12} )?" * 10
+    words = r"(?:[a-z0-9]{1,12} )?" * 10
     before = f"(?<=spdx license identifier |spdx license identifier {words}(?:or|and) )"
     return [Rule(label, "spdx", f"{before}{plain(name)}{LATER}(?= )", 1.0)
             for label, names in SPDX.items() for name in names.split()]
@@ -178,7 +184,9 @@ def spdx_rules() -> list[Rule]:
 
 def rules() -> list[Rule]:
     """All signatures, the first to be tried first: by kind of notice, then as listed."""
-    named = [Rule(label, keyword, notice.replace("{name}", f"(?:{name})"), confidence)
-             for notices, names in ((NOTICES, NAMES), (SHORT_NOTICES, ABBREVIATIONS))
-             for confidence, notice in notices for label, keyword, name in names]
-    return sorted(spdx_rules() + named + [Rule(l, k, p, c) for l, k, c, p in PHRASES], key=lambda r: -r.confidence)
+    cue = lambda name: " licen" if " licen[cs]e" in name.replace("(?: licen[cs]e)?", "") else ""
+    named = [Rule(label, keyword, notice.replace("{name}", f"(?:{name})"), confidence, cue(name))
+             for confidence, notice in NOTICES for label, keyword, name in NAMES]
+    short = [Rule(label, keyword, notice.replace("{name}", f"(?:{name})"), confidence, cue)
+             for confidence, cue, notice in SHORT_NOTICES for label, keyword, name in ABBREVIATIONS]
+    return sorted(spdx_rules() + named + short + [Rule(l, k, p, c) for l, k, c, p in PHRASES], key=lambda r: -r.confidence)
