@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentmart.llm.batches import bound_batches
-from talentmart.llm.tokenizing import WordCachedTokenizer
+from talentmart.llm.tokenizing import TextTokenizer
 
 PIECES = ("piece int, start long, length long, sequence_id long, offset long, ids binary")
 
@@ -77,7 +77,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
     ``ids`` holds little-endian unsigned 32-bit integers. Repeated rows are packed each for
     itself, NULL ids are kept, and other columns are ignored. Sequence numbers are unique and
     fill without gaps from offset 0; an empty table gives no rows. Memory per task is one
-    Arrow batch, the open sequences and a bounded word cache.
+    Arrow batch and the open sequences.
     """
     bound_batches(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
@@ -94,7 +94,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 waiting = []
-                for row, ids in enumerate(tokenizer.encode_batch(part.column(1).to_pylist())):
+                for row, ids in enumerate(map(tokenizer.encode, part.column(1).to_pylist())):
                     ids += end
                     waiting += [(length, row, piece, start, ids[4 * start:4 * (start + length)])
                                 for piece, (start, length) in enumerate(pieces_of(len(ids) // 4, capacity))]
@@ -110,15 +110,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_i
     return rows.mapInArrow(pack, f"`{id_col}` {id_type}, {PIECES}")
 
 
-_TOKENIZERS: dict[int, WordCachedTokenizer] = {}
+_TOKENIZERS: dict[int, TextTokenizer] = {}
 
 
-def _tokenizer(vocabulary_json: str) -> WordCachedTokenizer:
-    """The Python worker's tokenizer, kept between tasks so that its word cache stays warm."""
+def _tokenizer(vocabulary_json: str) -> TextTokenizer:
+    """The Python worker's tokenizer, kept between tasks because reading a vocabulary takes a while."""
     key = hash(vocabulary_json)
     if key not in _TOKENIZERS:
         _TOKENIZERS.clear()
-        _TOKENIZERS[key] = WordCachedTokenizer(vocabulary_json)
+        _TOKENIZERS[key] = TextTokenizer(vocabulary_json)
     return _TOKENIZERS[key]
 
 

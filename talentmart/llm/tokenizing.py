@@ -1,79 +1,62 @@
-"""Tokenise whole texts with a byte-level BPE vocabulary, remembering words already seen."""
+"""Tokenise whole texts with a vocabulary in the format of the tokenizers library."""
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+# How byte-level BPE parts a text before merging.
+PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
-class WordCachedTokenizer:
-    """Token ids of a text as little-endian unsigned 32-bit integers.
 
-    Byte-level BPE never merges across a single space between two visible characters, so a
-    text is the chain of its space-led words, and each distinct word is encoded once. Texts
-    with other white space around a space are encoded in one piece. The cache is emptied
-    when it holds ``max_words`` entries.
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible characters of Latin-1 stand for themselves, the other bytes follow from 256 on.
+    """
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+
+
+def byte_ranks(vocabulary: dict) -> dict[bytes, int] | None:
+    """Ids by bytes if the vocabulary is plain byte-level BPE that merges in the order of its ids."""
+    model, parts = vocabulary["model"], vocabulary.get("pre_tokenizer") or {}
+    plain = (model["type"] == "BPE" and parts.get("type") == "ByteLevel" and parts.get("use_regex", True)
+             and not parts.get("add_prefix_space") and not vocabulary.get("normalizer")
+             and not any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix",
+                                                "byte_fallback", "ignore_merges")))
+    if not plain:
+        return None
+    letters, added = byte_letters(), {t["content"] for t in vocabulary["added_tokens"]}
+    words = {w: i for w, i in model["vocab"].items() if w not in added}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(set(merged)) or len(words) != 256 + len(merged) or not all(set(w) <= letters.keys() for w in words):
+        return None
+    return {bytes(letters[c] for c in w): i for w, i in words.items()}
+
+
+class TextTokenizer:
+    """Token ids of a text as little-endian unsigned 32-bit integers, without special tokens.
+
+    Plain byte-level BPE is encoded by tiktoken, which gives the same ids several times faster.
+    Other vocabularies, and texts in which an added token is written out, are left to tokenizers.
     """
 
-    def __init__(self, vocabulary_json: str, max_words: int = 300_000):
+    def __init__(self, vocabulary_json: str):
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
-        self._max_words = max_words
-        self._known: dict[str, bytes | None] = {}
-        self._newline = self._whole("\n")
-        self._break_id = int.from_bytes(self._newline, "little")
-        self._marks = {mark: self._whole(mark) for mark in ",."}
-
-    def _whole(self, text: str) -> bytes:
-        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, dtype="<u4").tobytes()
-
-    def _each(self, words: list[str], at_once: int = 500) -> Iterator[bytes]:
-        """Ids of words without line breaks, encoded as the lines of a few texts."""
-        for at in range(0, len(words), at_once):
-            ids = self._whole("\n".join(words[at:at + at_once]) + "\n")
-            breaks = np.flatnonzero(np.frombuffer(ids, "<u4") == self._break_id)
-            start = 0
-            for end in (4 * breaks).tolist():
-                yield ids[start:end]
-                start = end + 4
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Put the ids of every piece into the cache; None: not separable.
-
-        A piece is led by the space before it, or by its own line break.
-        """
-        known = self._known
-        if len(known) + len(pieces) > self._max_words:
-            known.clear()
-        words, marked = {}, []
-        for p in pieces - known.keys():
-            bare = p[1:] if p[:1] == "\n" else p
-            if not bare or bare[0].isspace() or bare[-1].isspace():
-                known[p] = None
-            elif p[-1] in self._marks and bare[:-1].isalpha():
-                marked.append(p)
-                if p[:-1] not in known:
-                    words[p[:-1]] = None
-            else:
-                words[p] = None
-        found = self._each([w[1:] if w[0] == "\n" else " " + w for w in words])
-        known.update((w, self._newline + ids if w[0] == "\n" else ids) for w, ids in zip(words, found))
-        for p in marked:
-            known[p] = known[p[:-1]] + self._marks[p[-1]]
-
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text, as the tokenizer itself gives them."""
-        split = [("\n" + text).replace("\n", " \n")[1:].split(" ") for text in texts]
-        self._learn(set().union(*split))
-        known, out = self._known, []
-        for text, pieces in zip(texts, split):
-            try:
-                out.append(b"".join(map(known.__getitem__, pieces))[4:])
-            except TypeError:
-                out.append(self._whole(text))
-        return out
+        vocabulary = json.loads(vocabulary_json)
+        self._added = [t["content"] for t in vocabulary.get("added_tokens", [])]
+        ranks = byte_ranks(vocabulary)
+        self._fast = ranks and tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        if self._fast and not any(token in text for token in self._added):
+            return self._fast.encode_to_numpy(text).astype("<u4").tobytes()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
