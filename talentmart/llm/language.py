@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentmart.llm.batches import bound_batches
@@ -64,7 +64,22 @@ class LanguageModel:
         return softmax(self.sharpness * (average(counts) @ self.scores + self.bias))
 
 
-def fit(counts: np.ndarray, labels: list[str], dimensions: int = 16, epochs: int = 20,
+@dataclass
+class BucketCounts:
+    """Texts as their used buckets and the share of each, which take far less room than rows
+    of all buckets. Those are only made for a few texts at a time."""
+
+    buckets: list[np.ndarray]
+    shares: list[np.ndarray]
+
+    def matrix(self, rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(rows), BUCKETS))
+        for line, row in zip(out, rows):
+            line[self.buckets[row]] = self.shares[row]
+        return out
+
+
+def fit(texts: BucketCounts, labels: list[str], dimensions: int = 16, epochs: int = 20,
         rate: float = 0.5, batch: int = 32, seed: int = 7) -> LanguageModel:
     """Train on averages of buckets; every fifth row calibrates the probabilities."""
     languages = sorted(set(labels))
@@ -72,14 +87,14 @@ def fit(counts: np.ndarray, labels: list[str], dimensions: int = 16, epochs: int
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
     held, used = (order[::5], np.setdiff1d(order, order[::5])) if len(order) >= 5 * len(languages) else (order, order)
-    scale = 1 / np.linalg.norm(counts, axis=1).mean()  # averages are tiny; bring them to length one
+    scale = 1 / np.mean([np.linalg.norm(share) for share in texts.shares])  # averages are tiny; bring them to length one
     embedding = rng.normal(0, 0.1, (BUCKETS, dimensions))
     layer = np.zeros((dimensions, len(languages)))
     bias = np.zeros(len(languages))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for rows in np.array_split(rng.permutation(used), max(1, len(used) // batch)):
-            x = counts[rows].astype(np.float64) * scale
+            x = texts.matrix(rows) * scale
             hidden = x @ embedding
             error = softmax(hidden @ layer + bias)
             error[np.arange(len(rows)), target[rows]] -= 1
@@ -88,34 +103,35 @@ def fit(counts: np.ndarray, labels: list[str], dimensions: int = 16, epochs: int
             layer -= step * hidden.T @ error
             bias -= step * error.sum(axis=0)
             embedding -= step * x.T @ back
-    model = LanguageModel(languages, scale * embedding @ layer, bias, 1.0)
+    scores = scale * embedding @ layer
+    parts = np.array_split(held, max(1, len(held) // 512))
+    logits = np.concatenate([texts.matrix(part) @ scores + bias for part in parts])
 
     def loss(sharpness: float) -> float:
-        model.sharpness = sharpness
-        return -np.log(model.probabilities(counts[held])[np.arange(len(held)), target[held]] + 1e-12).mean()
+        return -np.log(softmax(sharpness * logits)[np.arange(len(held)), target[held]] + 1e-12).mean()
 
-    model.sharpness = float(min(np.geomspace(0.25, 16, 25), key=loss))
-    return model
+    return LanguageModel(languages, scores, bias, float(min(np.geomspace(0.25, 16, 25), key=loss)))
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-          rows_per_language: int = 400, max_languages: int = 200) -> LanguageModel | None:
+          rows_per_language: int = 400) -> LanguageModel | None:
     """Fit a model on about ``rows_per_language`` random documents of each labelled language.
 
-    The ``max_languages`` most frequent ones are learned. Tasks turn the sampled texts into
-    bucket counts, so what reaches the driver program has a size bound whatever the texts'
-    lengths. None if no row has both a text and a label.
+    Every language with a label is learned. Tasks turn the sampled texts into the counts of
+    their buckets, so what reaches the driver program grows with the number of languages, as
+    the model does, and not with the documents. None if no row has both a text and a label.
     """
     bound_batches(docs.sparkSession)
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sizes = {r[0]: r[1] for r in rows.groupBy(lang_col).count()
-             .orderBy(F.desc("count"), lang_col).limit(max_languages).collect()}
+    sizes = rows.groupBy(F.col(lang_col).alias("lang")).count().collect()
     if not sizes:
         return None
     draw = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("language sample")), F.lit(1 << 30)) / (1 << 30)
-    share: Column = F.lit(0.0)
-    for language, size in sizes.items():
-        share = F.when(F.col(lang_col) == language, rows_per_language / size).otherwise(share)
+    # One row per language.
+    shares = docs.sparkSession.createDataFrame(
+        [(r.lang, rows_per_language / r["count"]) for r in sizes], "lang string, share double")
+    drawn = (rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), draw.alias("draw"))
+             .join(F.broadcast(shares), "lang").where("draw < share"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -125,15 +141,14 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
                 yield pd.DataFrame({"lang": [language], "buckets": [used.astype("<u2").tobytes()],
                                     "counts": [found[used].astype("<u4").tobytes()]})
 
-    sample = (rows.where(draw < share).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    sample = (drawn.select("lang", "text")
               .mapInPandas(count, "lang string, buckets binary, counts binary").collect())
     if not sample:
         return None
     sample.sort(key=lambda r: (r.lang, bytes(r.buckets), bytes(r.counts)))
-    counts = np.zeros((len(sample), BUCKETS), dtype=np.float32)
-    for row, r in zip(counts, sample):
-        row[np.frombuffer(r.buckets, "<u2")] = average(np.frombuffer(r.counts, "<u4"))
-    return fit(counts, [r.lang for r in sample])
+    texts = BucketCounts([np.frombuffer(r.buckets, "<u2") for r in sample],
+                         [average(np.frombuffer(r.counts, "<u4")) for r in sample])
+    return fit(texts, [r.lang for r in sample])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text",
