@@ -8,6 +8,9 @@ the table by name see either the old or the new version; a failed check leaves t
 old version in place. Old folders are kept, never deleted by the library, so an
 earlier version stays readable until an operator removes it.
 
+Rows are counted while they are written. A table's properties tell how many there were when it
+was published, and what else its job counted (see ``TableStore.reported``).
+
 One writer per table is assumed: two concurrent publishers of one table race on
 the final pointer swap.
 """
@@ -17,13 +20,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from talentmart.session import warehouse_root
 
 Check = Callable[[DataFrame], DataFrame]
+Rows = DataFrame | Callable[[], DataFrame]
+
+REPORT = "published."
 
 
 class KeyCheckError(RuntimeError):
@@ -37,6 +45,17 @@ def _split(name: str) -> tuple[str, str]:
     return db, table
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]], at_once: int = 4) -> list:
+    """Run independent steps at the same time and give their results in order.
+
+    Spark shares its executors between them. Every step is run to its end, then the first
+    error is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 class TableStore:
     """Writes, checks and registers tables under one shared root folder."""
 
@@ -46,6 +65,7 @@ class TableStore:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         self.run_id = run_id or f"{stamp}-{uuid.uuid4().hex[:8]}"
         self._seq = 0
+        self._written: dict[str, int] = {}
 
     # -- catalog -----------------------------------------------------------------
     def ensure_database(self, db: str) -> None:
@@ -59,8 +79,8 @@ class TableStore:
         self._seq += 1
         return f"{self.root}/{db}/{table}/v={self.run_id}-{self._seq:03d}-{uuid.uuid4().hex[:8]}"
 
-    def register(self, name: str, path: str) -> DataFrame:
-        """Point catalog table ``name`` at the Parquet folder ``path``."""
+    def register(self, name: str, path: str, counts: dict[str, int] | None = None) -> DataFrame:
+        """Point catalog table ``name`` at the Parquet folder ``path`` and report its counts."""
         db, table = _split(name)
         self.ensure_database(db)
         new_schema = self.spark.read.parquet(path).schema
@@ -70,10 +90,18 @@ class TableStore:
             # Dropping an external table removes only its catalog entry, not its files.
             self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{table}`")
             self.spark.sql(f"CREATE TABLE `{db}`.`{table}` USING parquet LOCATION '{path}'")
+        rows = self._written[path] if path in self._written else self.spark.read.parquet(path).count()
+        report = ", ".join(f"'{REPORT}{k}' = '{n}'" for k, n in ({"rows": rows} | (counts or {})).items())
+        self.spark.sql(f"ALTER TABLE `{db}`.`{table}` SET TBLPROPERTIES ({report})")
         self.spark.sql(f"REFRESH TABLE `{db}`.`{table}`")
         # Pinned to this version, so later publishes do not change the returned rows.
         return self.spark.read.parquet(path)
 
+    def reported(self, name: str) -> dict[str, int]:
+        """What was counted when the table was last published: ``rows``, and its job's own counts."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        return {r["key"].removeprefix(REPORT): int(r["value"]) for r in properties if r["key"].startswith(REPORT)}
+
     def location(self, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
         return rows[0]["data_type"] if rows else ""
@@ -81,10 +109,20 @@ class TableStore:
     # -- writing -----------------------------------------------------------------
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a new version folder of ``name`` without publishing it."""
-        path = self.new_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        path, seen = self.new_path(name), Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self._written[path] = seen.get["rows"]
         return path
 
+    def stage_all(self, tables: dict[str, Rows]) -> dict[str, str]:
+        """Write tables that do not need each other at the same time.
+
+        A table may be given as a function, where making its DataFrame already runs jobs.
+        """
+        write = lambda name, rows: self.stage(name, rows if isinstance(rows, DataFrame) else rows())
+        paths = side_by_side(self.spark, [lambda n=n, r=r: write(n, r) for n, r in tables.items()])
+        return dict(zip(tables, paths))
+
     def append(self, name: str, df: DataFrame, key: list[str] | None = None) -> None:
         """Insert rows into a published table, matching columns by name and type.
 
@@ -111,12 +149,15 @@ class TableStore:
         A check takes the written table and returns its violations; any violation
         raises :class:`KeyCheckError` before a single table is registered.
         """
-        paths = {name: self.stage(name, df) for name, (df, _unused) in tables.items()}
+        paths = self.stage_all({name: df for name, (df, _unused) in tables.items()})
         return self.verify_and_register(paths, {n: c for n, (_d, c) in tables.items()})
 
-    def verify_and_register(self, paths: dict[str, str],
-                            checks: dict[str, list[Check]]) -> dict[str, DataFrame]:
-        """Run each staged table's checks, then register every table, or none."""
+    def verify_and_register(self, paths: dict[str, str], checks: dict[str, list[Check]],
+                            counts: dict[str, dict[str, int]] | None = None) -> dict[str, DataFrame]:
+        """Run each staged table's checks, then register every table, or none.
+
+        ``counts`` are reported with the tables they belong to, beside their rows.
+        """
         found = []
         probes = []
         for name, path in paths.items():
@@ -135,4 +176,4 @@ class TableStore:
                 name, bad = found[failed[0]]
                 sample = [r.asDict() for r in bad.limit(5).collect()]
                 raise KeyCheckError(f"{name}: key check failed, e.g. {sample}")
-        return {name: self.register(name, path) for name, path in paths.items()}
+        return {name: self.register(name, path, (counts or {}).get(name)) for name, path in paths.items()}

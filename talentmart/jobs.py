@@ -347,8 +347,7 @@ def staging_flat(spark: SparkSession, source_dir: str) -> DataFrame:
 def skill_demand_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the skills mart; return its monthly skill demand fact."""
     store, src = _store(spark, source_dir)
-    fact, _left_out = marts.publish_skills_mart(store, src)
-    return fact
+    return marts.publish_skills_mart(store, src)
 
 
 def skills_dim_date_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,8 +365,7 @@ def priority_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the initial snapshot, then merge in the revised role rules."""
     store, src = _store(spark, source_dir)
     marts.publish_priority_mart(store, src, src.priority_roles)
-    snapshot, _counts = marts.refresh_priority_mart(store, src, src.priority_roles_next)
-    return snapshot
+    return marts.refresh_priority_mart(store, src, src.priority_roles_next)
 
 
 def priority_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -441,10 +439,14 @@ def top_hiring_months(spark: SparkSession, source_dir: str) -> DataFrame:
                                    marts.dim_company(src), shorts)
 
 
-def build_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the warehouse and all four marts; row count per published table."""
+def build_all(spark: SparkSession, source_dir: str, build_id: str | None = None) -> DataFrame:
+    """Rebuild the warehouse and all four marts; row count per published table.
+
+    A build that stopped goes on from its first unfinished steps when it is started again with
+    the same ``build_id``.
+    """
     src = load(spark, source_dir)
-    return pipeline.build_all(spark, src)
+    return pipeline.build_all(spark, src, build_id=build_id)
 
 
 # Staging table and role tables ----------------------------------------------------
@@ -493,8 +495,9 @@ def priority_merge_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows updated, inserted, deleted and unchanged by merging the revised role rules."""
     store, src = _store(spark, source_dir)
     marts.publish_priority_mart(store, src, src.priority_roles)
-    _snapshot, counts = marts.refresh_priority_mart(store, src, src.priority_roles_next)
-    return changes.all_outcomes(counts)
+    marts.refresh_priority_mart(store, src, src.priority_roles_next)
+    merged = store.reported("priority_mart.priority_jobs_snapshot")
+    return spark.createDataFrame([(outcome, merged[outcome]) for outcome in changes.OUTCOMES], "outcome string, row_count long")
 
 
 # Reports on demand and employers ---------------------------------------------------

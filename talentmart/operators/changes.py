@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from talentmart.operators.quality import check_primary_key
 
 OUTCOME = "_merge_outcome"
+OUTCOMES = ("updated", "inserted", "deleted", "unchanged")
 
 
 class DuplicateKeyError(ValueError):
@@ -90,11 +91,3 @@ def merged_rows(outcomes: DataFrame) -> DataFrame:
 def merge_counts(outcomes: DataFrame) -> DataFrame:
     """Rows per merge outcome."""
     return outcomes.groupBy(F.col(OUTCOME).alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
-
-
-def all_outcomes(counts: DataFrame) -> DataFrame:
-    """``outcome`` and ``row_count`` for each of the four outcomes, 0 where none occurred."""
-    names = F.array(*[F.lit(name) for name in ("updated", "inserted", "deleted", "unchanged")])
-    every = counts.sparkSession.range(1).select(F.explode(names).alias("outcome"))
-    return every.join(counts, "outcome", "left").select(
-        "outcome", F.coalesce("rows", F.lit(0)).cast("long").alias("row_count"))

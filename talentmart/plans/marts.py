@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from talentmart.catalog import TableStore
 from talentmart.functions import flag_count, flag_share, month_start
-from talentmart.operators.changes import merge_counts, merge_outcomes, merged_rows
+from talentmart.operators.changes import OUTCOME, OUTCOMES, merge_outcomes, merged_rows
 from talentmart.operators.joins import bounded_broadcast
 from talentmart.operators.keys import surrogate_keys
 from talentmart.operators.quality import check_primary_key, fk_check, pk_check
@@ -98,23 +98,31 @@ def skill_demand_counts(pairs: DataFrame) -> DataFrame:
                  flag_count("job_no_degree_mention").alias("no_degree_mention_postings_count")))
 
 
-def fact_skill_demand_monthly(src: Sources) -> tuple[DataFrame, DataFrame]:
-    """The skill demand fact, and the pairs left out because their month or title is NULL."""
+def fact_skill_demand_monthly(src: Sources, left_out: Observation | None = None) -> DataFrame:
+    """The skill demand fact. Pairs whose month or title is NULL cannot enter its key.
+
+    They are counted in ``left_out`` while the fact is computed.
+    """
     pairs = skill_demand_pairs(src)
     keyed = F.col("month_start_date").isNotNull() & F.col("job_title_short").isNotNull()
-    return skill_demand_counts(pairs.filter(keyed)), pairs.filter(~keyed)
+    if left_out:
+        pairs = pairs.observe(left_out, F.count_if(~keyed).alias("left_out"))
+    return skill_demand_counts(pairs.filter(keyed))
 
 
-def publish_skills_mart(store: TableStore, src: Sources) -> tuple[DataFrame, int]:
-    """Publish the skills mart; returns the fact and the number of pairs left out."""
-    fact, left_out = fact_skill_demand_monthly(src)
-    dim_skills = src.skills.select("skill_id", "skills", "type")
-    tables = store.publish_many({
-        "skills_mart.dim_skills": (dim_skills, [pk_check(["skill_id"])]),
-        "skills_mart.dim_date_month": (skills_dim_date_month(src), [pk_check(["month_start_date"])]),
-        "skills_mart.fact_skill_demand_monthly": (fact, [pk_check(SKILL_DEMAND_KEY)]),
-    })
-    return tables["skills_mart.fact_skill_demand_monthly"], left_out.count()
+def publish_skills_mart(store: TableStore, src: Sources) -> DataFrame:
+    """Publish the skills mart and return its fact.
+
+    The fact's report tells how many pairs were ``left_out`` for a NULL in their key.
+    """
+    left_out, fact = Observation(), "skills_mart.fact_skill_demand_monthly"
+    paths = store.stage_all({
+        "skills_mart.dim_skills": src.skills.select("skill_id", "skills", "type"),
+        "skills_mart.dim_date_month": skills_dim_date_month(src),
+        fact: fact_skill_demand_monthly(src, left_out)})
+    checks = {"skills_mart.dim_skills": [pk_check(["skill_id"])],
+              "skills_mart.dim_date_month": [pk_check(["month_start_date"])], fact: [pk_check(SKILL_DEMAND_KEY)]}
+    return store.verify_and_register(paths, checks, {fact: left_out.get})[fact]
 
 
 # Company mart ----------------------------------------------------------------
@@ -221,13 +229,13 @@ def publish_company_mart(store: TableStore, src: Sources) -> dict[str, DataFrame
     """Write the five dimensions and two bridges, then the fact; publish after all key checks."""
     db = "company_mart"
     dims = {
-        f"{db}.dim_company": (dim_company(src), [pk_check(["company_id"])]),
-        f"{db}.dim_job_title_short": (dim_job_title_short(src), [pk_check(["job_title_short_id"])]),
-        f"{db}.dim_job_title": (dim_job_title(src), [pk_check(["job_title_id"])]),
-        f"{db}.dim_location": (dim_location(src), [pk_check(["location_id"])]),
-        f"{db}.dim_date_month": (company_dim_date_month(src), [pk_check(["month_start_date"])]),
+        f"{db}.dim_company": (lambda: dim_company(src), [pk_check(["company_id"])]),
+        f"{db}.dim_job_title_short": (lambda: dim_job_title_short(src), [pk_check(["job_title_short_id"])]),
+        f"{db}.dim_job_title": (lambda: dim_job_title(src), [pk_check(["job_title_id"])]),
+        f"{db}.dim_location": (lambda: dim_location(src), [pk_check(["location_id"])]),
+        f"{db}.dim_date_month": (lambda: company_dim_date_month(src), [pk_check(["month_start_date"])]),
     }
-    paths = {name: store.stage(name, df) for name, (df, _c) in dims.items()}
+    paths = store.stage_all({name: rows for name, (rows, _c) in dims.items()})
     read = {name: store.spark.read.parquet(p) for name, p in paths.items()}
     shorts, titles = read[f"{db}.dim_job_title_short"], read[f"{db}.dim_job_title"]
     locations, companies = read[f"{db}.dim_location"], read[f"{db}.dim_company"]
@@ -246,8 +254,7 @@ def publish_company_mart(store: TableStore, src: Sources) -> dict[str, DataFrame
             [pk_check(COMPANY_FACT_KEY), fk_check(["company_id"], companies),
              fk_check(["job_title_short_id"], shorts), fk_check(["month_start_date"], months)]),
     }
-    for name, (df, _c) in rest.items():
-        paths[name] = store.stage(name, df)
+    paths |= store.stage_all({name: df for name, (df, _c) in rest.items()})
     checks = {**{n: c for n, (_d, c) in dims.items()}, **{n: c for n, (_d, c) in rest.items()}}
     return store.verify_and_register(paths, checks)
 
@@ -305,26 +312,23 @@ def publish_priority_mart(store: TableStore, src: Sources, roles: DataFrame,
 
 
 def refresh_priority_mart(store: TableStore, src: Sources, revised_roles: DataFrame,
-                          as_of: dt.datetime = REFRESH_AS_OF) -> tuple[DataFrame, DataFrame]:
+                          as_of: dt.datetime = REFRESH_AS_OF) -> DataFrame:
     """Apply revised role rules to the stored snapshot by one keyed merge on job_id.
 
     The revised rules replace the stored role table; the complete desired snapshot is
     staged once with one batch time; the merge updates a changed level (and only the
     level and its time), inserts new postings and deletes postings no longer
-    prioritised; the merged snapshot replaces the old one in one publish. Returns the
-    new snapshot and the rows per outcome (updated, inserted, deleted, unchanged).
+    prioritised; the merged snapshot replaces the old one in one publish. The snapshot's
+    report tells how many rows were updated, inserted, deleted and unchanged.
     """
-    spark = store.spark
+    spark, name, key = store.spark, "priority_mart.priority_jobs_snapshot", ["job_id"]
     roles = store.publish("priority_mart.priority_roles", revised_roles, [pk_check(["role_id"])])
-    source = spark.read.parquet(store.stage("priority_mart.priority_jobs_source",
-                                            priority_snapshot(src, roles, as_of)))
-    target = spark.table("priority_mart.priority_jobs_snapshot")
-    outcomes = merge_outcomes(target, source, ["job_id"], ["priority_lvl"],
-                              ["priority_lvl", "updated_at"])
-    staged = spark.read.parquet(store.stage("priority_mart.priority_jobs_merge", outcomes))
-    snapshot = store.publish("priority_mart.priority_jobs_snapshot", merged_rows(staged),
-                             [pk_check(["job_id"])])
-    return snapshot, merge_counts(staged)
+    source = spark.read.parquet(store.stage("priority_mart.priority_jobs_source", priority_snapshot(src, roles, as_of)))
+    outcomes = merge_outcomes(spark.table(name), source, key, ["priority_lvl"], ["priority_lvl", "updated_at"])
+    merged = Observation()
+    counts = [F.count_if(F.col(OUTCOME) == outcome).alias(outcome) for outcome in OUTCOMES]
+    path = store.stage(name, merged_rows(outcomes.observe(merged, *counts)))
+    return store.verify_and_register({name: path}, {name: [pk_check(key)]}, {name: merged.get})[name]
 
 
 # Reference SQL (DuckDB dialect, default parameters) over the source tables.

@@ -1,24 +1,25 @@
 """The full build: warehouse, then the flat, skills, priority and company marts.
 
-Steps run in order and each publishes its tables only after their key checks, so a
-failed step leaves every earlier table in place. A build has an id; after a step
-finishes, a marker recording the step's table folders is written under
-``{root}/_builds/{build_id}/``. Running the build again with the same id skips the
-finished steps (re-registering their tables) and restarts at the first unfinished
-one. A new id rebuilds everything; repeating the build gives the same tables.
+The warehouse comes first; the marts do not need each other and are built at the same
+time. Each step publishes its tables only after their key checks, so a failed step leaves
+every earlier table in place. A build has an id, and a finished step notes its table folders
+under ``{root}/_builds/{build_id}/``. Running the build again with the same id puts the tables of
+finished steps back and runs only the others. A new id rebuilds everything; repeating the build
+gives the same tables.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentmart.catalog import TableStore
+from talentmart.catalog import TableStore, side_by_side
 from talentmart.operators.quality import table_row_counts
 from talentmart.plans import marts
 from talentmart.plans.warehouse import load_warehouse, loaded_sources
+from talentmart.progress import StepLog
 from talentmart.sources.tables import Sources
 
 PUBLISHED_TABLES = [
@@ -40,49 +41,33 @@ STEP_TABLES = {
 }
 
 
-class BuildLog:
-    """Markers of finished steps, stored as one small JSON file per step."""
-
-    def __init__(self, store: TableStore, build_id: str):
-        self.store = store
-        self.base = f"{store.root}/_builds/{build_id}"
-
-    def finished(self, step: str) -> dict[str, str] | None:
-        try:
-            rows = self.store.spark.read.text(f"{self.base}/{step}").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return json.loads(rows[0]["value"]) if rows else None
-
-    def finish(self, step: str) -> None:
-        locations = {t: self.store.location(t) for t in STEP_TABLES[step]}
-        (self.store.spark.createDataFrame([(json.dumps(locations),)], "value string")
-         .coalesce(1).write.mode("errorifexists").text(f"{self.base}/{step}"))
-
-
 def build_all(spark: SparkSession, src: Sources, root: str | None = None,
               build_id: str | None = None) -> DataFrame:
     """Rebuild the warehouse and the four marts; return each published table's row count."""
     store = TableStore(spark, root, run_id=build_id)
-    log = BuildLog(store, store.run_id)
+    log = StepLog(spark, f"{store.root}/_builds/{store.run_id}")
 
-    def step(name: str, run) -> None:
+    def step(name: str, run: Callable[[], object]) -> None:
         done = log.finished(name)
         if done is not None:
             for table, path in done.items():
                 store.register(table, path)
             return
         run()
-        log.finish(name)
+        log.finish(name, {t: store.location(t) for t in STEP_TABLES[name]})
+
+    def priority() -> None:
+        # The refresh merges into the first snapshot, so that one is not put back once it is merged.
+        if log.finished("priority_refresh") is None:
+            step("priority_mart", lambda: marts.publish_priority_mart(store, wh, wh.priority_roles))
+        step("priority_refresh", lambda: marts.refresh_priority_mart(store, wh, wh.priority_roles_next))
 
     step("warehouse", lambda: load_warehouse(store, src))
     wh = loaded_sources(spark, src)
-    step("flat_mart", lambda: marts.publish_flat_mart(store, wh))
-    step("skills_mart", lambda: marts.publish_skills_mart(store, wh))
-    step("priority_mart", lambda: marts.publish_priority_mart(store, wh, wh.priority_roles))
-    step("priority_refresh", lambda: marts.refresh_priority_mart(store, wh, wh.priority_roles_next))
-    step("company_mart", lambda: marts.publish_company_mart(store, wh))
+    side_by_side(spark, [
+        lambda: step("flat_mart", lambda: marts.publish_flat_mart(store, wh)),
+        lambda: step("skills_mart", lambda: marts.publish_skills_mart(store, wh)),
+        lambda: step("company_mart", lambda: marts.publish_company_mart(store, wh)),
+        priority])
     counts = table_row_counts({t: spark.table(t) for t in PUBLISHED_TABLES})
     return counts.select("table_name", F.col("record_count").cast("long"))

@@ -148,7 +148,7 @@ def test_build_all_counts_match_the_mart_queries(spark):
     assert counts["flat_mart.job_postings"] == counts["warehouse.job_postings_fact"]
     loaded = loaded_sources(spark, read_sources(spark, folder))
     assert counts["company_mart.dim_job_title"] == marts.dim_job_title(loaded).count()
-    fact, _left_out = marts.fact_skill_demand_monthly(loaded)
+    fact = marts.fact_skill_demand_monthly(loaded)
     assert counts["skills_mart.fact_skill_demand_monthly"] == fact.count()
     assert counts["skills_mart.dim_skills"] == counts["warehouse.skills_dim"]
 

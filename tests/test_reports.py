@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from talentmart import schemas
-from talentmart.operators.changes import all_outcomes
 from talentmart.plans import demand, employers, profile
 from talentmart.sources import delivery
 from talentmart.sources.tables import Sources
@@ -105,8 +104,3 @@ def test_profile_counts_missing_blank_and_distinct_values(spark):
     rows = spark.createDataFrame([(1, "b"), (2, None), (3, "\u00a0"), (3, "b"), (10, "")], schemas.COMPANY_DIM)
     got = sorted(tuple(r)[1:] for r in profile.table_profile(rows, "company_dim").collect())
     assert got == [("company_id", 1, 5, 0, 0, 4, "1", "10"), ("name", 2, 5, 1, 2, 3, "", "\u00a0")]
-
-
-def test_outcomes_that_did_not_occur_count_zero(spark):
-    counts = spark.createDataFrame([("deleted", 3)], "outcome string, rows long")
-    assert dict(map(tuple, all_outcomes(counts).collect())) == {"updated": 0, "inserted": 0, "deleted": 3, "unchanged": 0}
