@@ -1,6 +1,7 @@
 """Loading the warehouse: typed, key-checked tables and a quarantine of rejected rows.
 
-Each source is read by column name into its declared types. Per primary key, the
+Each source is read by column name into its declared types; rows of text files with a value
+that does not convert are rejected. Per primary key, the
 rows are reduced in one aggregation to a row count and the smallest and largest
 row: when the two are equal the key holds copies of one row (one is kept, the rest
 are repeats), otherwise the key is held by different rows and all of them are
@@ -74,7 +75,7 @@ def load_warehouse(store: TableStore, src: Sources) -> DataFrame:
     paths, rejected = {}, []
     written: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
-        _schema, key = schemas.SOURCES[name]
+        schema, key = schemas.SOURCES[name]
         loaded, bad = split_by_primary_key(src.table(name), key)
         if name == "job_postings_fact":
             loaded, orphans = split_by_foreign_key(loaded, ["company_id"], written["company_dim"],
@@ -86,9 +87,11 @@ def load_warehouse(store: TableStore, src: Sources) -> DataFrame:
             loaded, unknown = split_by_foreign_key(loaded, ["skill_id"], written["skills_dim"],
                                                    ["skill_id"], "unknown_skill_id")
             bad = bad.unionByName(orphans).unionByName(unknown)
-        paths[f"warehouse.{name}"] = store.stage(f"warehouse.{name}", loaded)
+        paths[f"warehouse.{name}"] = store.stage(f"warehouse.{name}", loaded.select(schema.names))
         written[name] = spark.read.parquet(paths[f"warehouse.{name}"])
         rejected.append(_quarantine_rows(name, bad))
+        if (unreadable := src.unreadable(name)) is not None:
+            rejected.append(_quarantine_rows(name, unreadable.withColumn("reason", F.lit("bad_value"))))
     quarantine = rejected[0]
     for r in rejected[1:]:
         quarantine = quarantine.unionByName(r)
@@ -103,7 +106,10 @@ def load_counts(src: Sources, tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in LOAD_ORDER:
         loaded = tables[f"warehouse.{name}"].agg(F.count(F.lit(1))).scalar()
-        parts.append(src.table(name).agg(F.count(F.lit(1)).alias("rows_read")).select(
+        read = src.table(name).select(F.lit(1))
+        if (unreadable := src.unreadable(name)) is not None:
+            read = read.union(unreadable.select(F.lit(1)))
+        parts.append(read.agg(F.count(F.lit(1)).alias("rows_read")).select(
             F.lit(name).alias("table_name"), "rows_read", loaded.alias("rows_loaded"),
             (F.col("rows_read") - loaded).alias("rows_rejected")))
     out = parts[0]

@@ -44,11 +44,13 @@ class Sources:
 
     def __init__(self, company_dim: TableOrLoader, skills_dim: TableOrLoader,
                  job_postings_fact: TableOrLoader, skills_job_dim: TableOrLoader,
-                 priority_roles: TableOrLoader = None, priority_roles_next: TableOrLoader = None):
+                 priority_roles: TableOrLoader = None, priority_roles_next: TableOrLoader = None,
+                 unreadable: Callable[[str], DataFrame] | None = None):
         self._tables: dict[str, TableOrLoader] = {
             "company_dim": company_dim, "skills_dim": skills_dim,
             "job_postings_fact": job_postings_fact, "skills_job_dim": skills_job_dim,
             "priority_roles": priority_roles, "priority_roles_next": priority_roles_next}
+        self._unreadable = unreadable
 
     def table(self, name: str) -> DataFrame | None:
         value = self._tables[name]
@@ -57,6 +59,10 @@ class Sources:
             self._tables[name] = value
         return value
 
+    def unreadable(self, name: str) -> DataFrame | None:
+        """Delivered rows of a source that do not fit its types; None if its format has types."""
+        return self._unreadable(name) if self._unreadable else None
+
     company_dim = property(lambda self: self.table("company_dim"))
     skills_dim = property(lambda self: self.table("skills_dim"))
     job_postings_fact = property(lambda self: self.table("job_postings_fact"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 from pyspark.sql import types as T
 
+from talentmart import jobs, schemas
 from talentmart.sources.csv import cast_failures, csv_ingest
 
 SCHEMA = T.StructType([
@@ -58,3 +60,24 @@ def test_csv_ingest_rejects_missing_columns(spark):
         assert "pay" in str(exc) and "remote" in str(exc)
     else:
         raise AssertionError("missing columns were not reported")
+
+
+def test_rows_with_bad_values_are_quarantined(spark):
+    """Made-up sources with one company id and one salary that are no numbers."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {
+        "company_dim": "company_id,name\n1,One\nx2,Two\n",
+        "skills_dim": "skill_id,skills,type\n1,sql,lang\n",
+        "job_postings_fact": ",".join(schemas.FACT_COLUMNS) + "\n" + "".join(
+            f"{job},{company},A,A,,,,true,,2024-01-02 03:04:05,,,,year,{pay},\n" for job, company, pay in [(1, 1, "5e4"), (2, "", "120k"), (3, 2, "")]),
+        "skills_job_dim": "skill_id,job_id\n1,1\n1,2\n"}
+    for name, text in files.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    counts = {r.table_name: tuple(r)[1:] for r in jobs.warehouse_load_csv(spark, folder).collect()}
+    assert counts == {"company_dim": (2, 1, 1), "skills_dim": (1, 1, 0), "job_postings_fact": (3, 1, 2), "skills_job_dim": (2, 1, 1)}
+    aside = sorted((r.table_name, r.reason) for r in spark.table("warehouse.quarantine").collect())
+    assert aside == [("company_dim", "bad_value"), ("job_postings_fact", "bad_value"),
+                     ("job_postings_fact", "unknown_company_id"), ("skills_job_dim", "unknown_job_id")]
+    row = spark.table("warehouse.quarantine").where("reason = 'bad_value' AND table_name = 'job_postings_fact'").first()
+    assert json.loads(row.row_json)["salary_year_avg"] == "120k"
