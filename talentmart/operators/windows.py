@@ -29,13 +29,12 @@ def running_totals(df: DataFrame, ts: str, value: str,
     per_ts = (df.groupBy(ts)
               .agg(F.sum(value).alias("_ts_sum"), F.count(F.lit(1)).alias("_ts_n"))
               .withColumn("_day", F.to_date(F.col(ts))))
+    per_day = per_ts.groupBy("_day").agg(F.sum("_ts_sum").alias("_d_sum"), F.sum("_ts_n").alias("_d_n"))
     within_day = Window.partitionBy("_day").orderBy(F.col(ts).asc_nulls_last())
     per_ts = per_ts.select(
         ts, "_day",
         F.sum("_ts_sum").over(within_day).alias("_in_sum"),
         F.sum("_ts_n").over(within_day).alias("_in_n"))
-    per_day = (df.withColumn("_day", F.to_date(F.col(ts))).groupBy("_day")
-               .agg(F.sum(value).alias("_d_sum"), F.count(F.lit(1)).alias("_d_n")))
     before = Window.orderBy(F.col("_day").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     # One row per calendar day (plus one for undated rows): small by construction.

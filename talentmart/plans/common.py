@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentmart.operators.joins import bounded_broadcast
 from talentmart.operators.order import first_rows
 from talentmart.sources.tables import Sources
 
@@ -30,5 +29,5 @@ def remote_title_skill_rows(src: Sources, title: str, salaried_only: bool = Fals
     posts = src.jobs.filter(cond).select("job_id", "salary_year_avg").dropDuplicates(["job_id"])
     pairs = (posts.join(src.bridge.select("job_id", "skill_id"), "job_id")
              .dropDuplicates(["job_id", "skill_id"]))
-    skills = bounded_broadcast(src.skills.select("skill_id", "skills"))
+    skills = src.skills.select("skill_id", "skills")
     return pairs.join(skills, "skill_id")

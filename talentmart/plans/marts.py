@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from talentmart.catalog import TableStore
 from talentmart.functions import flag_count, flag_share, month_start
 from talentmart.operators.changes import OUTCOME, OUTCOMES, merge_outcomes, merged_rows
-from talentmart.operators.joins import bounded_broadcast
 from talentmart.operators.keys import surrogate_keys
 from talentmart.operators.quality import check_primary_key, fk_check, pk_check
 from talentmart.plans.common import top_k_ranked
@@ -36,7 +35,7 @@ def posting_skill_structs(src: Sources) -> DataFrame:
     """
     pairs = (src.bridge.select("job_id", "skill_id").repartition("job_id")
              .dropDuplicates(["job_id", "skill_id"]))
-    skills = bounded_broadcast(src.skills.select("skill_id", "skills", "type"))
+    skills = src.skills.select("skill_id", "skills", "type")
     return (pairs.join(skills, "skill_id")
             .groupBy("job_id")
             .agg(F.collect_list(F.struct(F.col("type").alias("type"),
@@ -167,7 +166,7 @@ def bridge_job_title(src: Sources, shorts: DataFrame, titles: DataFrame) -> Data
     """Distinct (short-title id, full-title id) pairs found together on a posting."""
     pairs = (src.jobs.filter(F.col("job_title_short").isNotNull() & F.col("job_title").isNotNull())
              .select("job_title_short", "job_title").distinct())
-    return (pairs.join(bounded_broadcast(shorts), "job_title_short").join(titles, "job_title")
+    return (pairs.join(shorts, "job_title_short").join(titles, "job_title")
             .select("job_title_short_id", "job_title_id"))
 
 
@@ -183,7 +182,7 @@ def fact_company_hiring_monthly(src: Sources, shorts: DataFrame) -> DataFrame:
         "job_work_from_home", "job_health_insurance", "job_no_degree_mention"))
     known = posts.join(src.companies.select("company_id"), "company_id", "left_semi")
     s = F.col("salary_year_avg")
-    return (known.join(bounded_broadcast(shorts), "job_title_short")
+    return (known.join(shorts, "job_title_short")
             .withColumn("month_start_date", month_start(TS))
             .groupBy(*COMPANY_FACT_KEY)
             .agg(F.count(F.lit(1)).alias("postings_count"),
@@ -214,7 +213,7 @@ def top_hiring_months(fact: DataFrame, companies: DataFrame, shorts: DataFrame,
     order = [F.desc("postings_count"), F.desc_nulls_last("median_salary_year"),
              *[F.asc_nulls_last(c) for c in COMPANY_FACT_KEY]]
     top = top_k_ranked(fact, order, k)
-    return (top.join(companies, "company_id", "left").join(bounded_broadcast(shorts), "job_title_short_id", "left")
+    return (top.join(companies, "company_id", "left").join(shorts, "job_title_short_id", "left")
             .select("rank", "company_id", "company_name", "job_title_short", "job_country",
                     "month_start_date", "postings_count", "median_salary_year"))
 
@@ -275,9 +274,9 @@ def priority_snapshot(src: Sources, roles: DataFrame, as_of: dt.datetime = DEFAU
     """Postings whose short title is a priority role, with company name, level and load time.
 
     Roles are reduced to one row per name before the join, so a name listed under two
-    ids cannot duplicate a posting; the rule table is broadcast after a size check.
+    ids cannot duplicate a posting; Spark broadcasts the small rule table.
     """
-    levels = bounded_broadcast(role_levels(roles))
+    levels = role_levels(roles)
     posts = (src.jobs.select("job_id", "company_id", "job_title_short", TS, "salary_year_avg")
              .join(levels, F.col("job_title_short") == F.col("role_name"), "left_semi"))
     posts = distinct_postings(posts).join(levels, F.col("job_title_short") == F.col("role_name"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentmart.operators.joins import bounded_broadcast
 from talentmart.operators.order import exact_medians
 from talentmart.sources.tables import Sources, distinct_postings
 
@@ -24,7 +23,7 @@ def known_posting_skills(src: Sources) -> DataFrame:
     posts = distinct_postings(src.jobs.select("job_id"))
     pairs = (src.bridge.select("job_id", "skill_id").repartition("job_id")
              .dropDuplicates(["job_id", "skill_id"]))
-    skills = bounded_broadcast(src.skills.select("skill_id", "skills", "type"))
+    skills = src.skills.select("skill_id", "skills", "type")
     return pairs.join(posts, "job_id").join(skills, "skill_id")
 
 
@@ -67,7 +66,7 @@ def job_skill_arrays(src: Sources) -> DataFrame:
     posts = distinct_postings(src.jobs.select("job_id", "job_title_short", "salary_year_avg"))
     pairs = (src.bridge.select("job_id", "skill_id").repartition("job_id")
              .dropDuplicates(["job_id", "skill_id"]))
-    skills = bounded_broadcast(src.skills.select("skill_id", "skills"))
+    skills = src.skills.select("skill_id", "skills")
     joined = posts.join(pairs, "job_id", "left").join(skills, "skill_id", "left")
     return (joined.groupBy("job_id", "job_title_short", "salary_year_avg")
             .agg(F.collect_list(F.struct(F.col("skills").alias("v"))).alias("_s"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentmart.operators.joins import bounded_broadcast
 from talentmart.operators.keys import surrogate_keys
 from talentmart.operators.order import counted_values, first_rows
 from talentmart.operators.windows import company_neighbour, running_totals
@@ -30,9 +29,7 @@ def _hourly(src: Sources, *cols: str) -> DataFrame:
 def title_avg_hourly_pay(src: Sources) -> DataFrame:
     """Each hourly-paid posting with its title's mean hourly pay (NULL title is a group)."""
     posts = _hourly(src, "job_title_short", "company_id", HOURLY)
-    means = bounded_broadcast(posts.groupBy("job_title_short")
-                              .agg(F.avg(HOURLY).alias("avg_hourly_by_title"))
-                              .withColumnRenamed("job_title_short", "_t"))
+    means = posts.groupBy(F.col("job_title_short").alias("_t")).agg(F.avg(HOURLY).alias("avg_hourly_by_title"))
     return (posts.join(means, posts["job_title_short"].eqNullSafe(means["_t"]))
             .select("job_id", "job_title_short", "company_id", HOURLY, "avg_hourly_by_title"))
 

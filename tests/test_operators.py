@@ -179,18 +179,3 @@ def test_repeat_rows_matches_python_repetition(spark, chunk):
     assert got == sorted((k for k, n in rows if n for _ in range(max(n, 0))), key=repr)
     from_second = sorted((r["k"] for r in repeat_rows(df, "n", start=2, chunk=chunk).collect()), key=repr)
     assert from_second == sorted((k for k, n in rows if n for _ in range(max(n - 1, 0))), key=repr)
-
-
-def test_bounded_broadcast_hints_only_small_tables(spark, capsys):
-    from talentmart.operators.joins import bounded_broadcast
-    big = spark.range(0, 50).withColumnRenamed("id", "k")
-    small = spark.range(0, 5).withColumnRenamed("id", "k")
-
-    capsys.readouterr()
-    big.join(bounded_broadcast(small, max_rows=5), "k").explain(True)
-    assert "strategy=broadcast" in capsys.readouterr().out
-    hinted_large = big.join(bounded_broadcast(big.select("k"), max_rows=5), "k")
-    assert hinted_large.count() == 50
-    capsys.readouterr()
-    hinted_large.explain(True)
-    assert "ResolvedHint" not in capsys.readouterr().out
