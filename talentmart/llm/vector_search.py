@@ -1,8 +1,9 @@
 """Exact nearest vectors by inner product, with a vector-approximation file.
 
-Vectors are compared block against block. A block's vectors are first reduced to coarse
-cells per dimension, whose edges bound every inner product from above. Exact vectors are
-then read in the order of their bounds, until the next bound cannot reach the k-th best.
+Every component is reduced to one of 256 equal cells, a byte. The inner product of a query
+with the centres of a vector's cells is off by no more than a bound that depends on the query
+alone. The bytes of all vectors are scanned first. They settle which vectors can be among a
+query's k best, and only these are read in full.
 """
 
 from __future__ import annotations
@@ -14,37 +15,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+CELLS = 256
+_SCORES_AT_ONCE = 1 << 21
 
-class ApproximationFile:
-    """Vectors with the cell of each of their components, in ``cells`` equal steps."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, cells: int = 16):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        low, high = vectors.min(axis=0), vectors.max(axis=0)
-        width = np.maximum((high - low) / cells, 1e-9)
-        cell = np.minimum(((self.vectors - low) / width).astype(np.uint8), cells - 1)
-        self._floor, self._width, self._cell = low, width, cell
-
-    def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """An upper bound of every query's inner product with every vector."""
-        near = self._floor + self._cell * self._width
-        return np.maximum(queries, 0) @ (near + self._width).T + np.minimum(queries, 0) @ near.T + 1e-6
-
-    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int, at_once: int = 128
-               ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per query its number, and the ids and scores of its k best vectors but itself."""
-        for number, bounds in enumerate(self.bounds(queries)):
-            order = np.argsort(-bounds, kind="stable")
-            best, scores, at = np.empty(0, dtype=np.int64), np.empty(0), 0
-            while at < len(order) and (len(scores) < k or bounds[order[at]] >= scores[-1]):
-                read = order[at:at + at_once]
-                read, at = read[self.ids[read] != query_ids[number]], at + at_once
-                best = np.concatenate([best, read])
-                scores = np.concatenate([scores, self.vectors[read] @ queries[number]])
-                top = np.lexsort((best, -scores))[:k]  # vectors stand in the order of their ids
-                best, scores = best[top], scores[top]
-            yield number, self.ids[best], scores
+
+def quantise(vectors: np.ndarray, low: np.ndarray | float, width: np.ndarray | float) -> np.ndarray:
+    """The cell of every component, in steps of ``width`` from ``low``."""
+    return np.clip((vectors - low) / width, 0, CELLS - 1).astype(np.uint8)
+
+
+def scan(cells: np.ndarray, ids: np.ndarray, low: float, width: float, queries: np.ndarray, query_ids: np.ndarray,
+         k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Query and vector numbers, approximate scores, and how far two of these may be apart
+    when the exact scores are equal, for all vectors that can be among a query's k best."""
+    centres = low + (cells + 0.5) * width
+    # A component lies half a cell from its centre at most; the rest covers rounding.
+    apart = np.abs(queries).sum(axis=1) * (width * (1 + 1e-9) + 1e-12 * (abs(low) + CELLS * width))
+    step = max(1, _SCORES_AT_ONCE // len(ids))
+    for at in range(0, len(queries), step):
+        scores = queries[at:at + step] @ centres.T
+        scores[query_ids[at:at + step, None] == ids] = -np.inf
+        least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(scores), -np.inf)
+        query, vector = np.nonzero((scores >= (least - apart[at:at + step])[:, None]) & (scores > -np.inf))
+        yield at + query, vector, scores[query, vector], apart[at + query]
 
 
 def finite(x: Column) -> Column:
@@ -56,39 +49,62 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & F.forall(vector, finite), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 2048,
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 8192,
                     id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` from 1, the id and ``score`` of each query's k best vectors.
 
     A vector is no candidate for a query with its own id. Ties go to the smaller id. Vectors
     that are NULL or empty or hold a component that is not a finite number take no part, nor
     do rows without an id; vectors meet only those of their own length. Repeated rows count
-    as one. Both tables are cut into blocks of about ``block_rows``; every query block meets
-    every vector block, and each pair passes on k rows per query.
+    as one. Empty tables give no rows.
+
+    Queries and cells are scanned in blocks of about ``block_rows``, with a byte for each
+    component of a vector. Of equal vectors only the k + 1 smallest ids can be found, so no more
+    are scanned.
     """
-    spread = lambda rows: rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v")).where(
-        F.col("id").isNotNull() & usable(F.col("v"))).dropDuplicates(["id"]).withColumn("d", F.size("v"))
-    found, asked = spread(vectors), spread(queries)
+    def usable_rows(rows: DataFrame) -> DataFrame:
+        return (rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+                .where(F.col("id").isNotNull() & usable(F.col("v")))
+                .groupBy("id").agg(F.min("v").alias("v")).withColumn("d", F.size("v")))
+
+    found, asked = usable_rows(vectors), usable_rows(queries)
+    copies = Window.partitionBy("v").orderBy("id")
+    found = found.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    ranges = found.groupBy("d").agg(F.min(F.array_min("v")).alias("low"), F.max(F.array_max("v")).alias("high"))
+    ranges = ranges.select("d", "low", F.greatest((F.col("high") - F.col("low")) / CELLS, F.lit(1e-300)).alias("width"))
+
+    @F.pandas_udf("binary")
+    def cells(v: pd.Series, low: pd.Series, width: pd.Series) -> pd.Series:
+        return pd.Series([quantise(x, a, w).tobytes() for x, a, w in zip(v, low, width)], dtype=object)
+
     blocks = [max(1, -(-rows.count() // block_rows)) for rows in (found, asked)]
     deal = lambda rows, own, other, n, m: (
         rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)))))
-    found = deal(found, "x", "y", *blocks)
-    asked = deal(asked, "y", "x", *blocks[::-1])
-
-    def meet(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(candidates) and len(wanted):
-            file = ApproximationFile(candidates["id"].to_numpy(), np.stack(candidates["v"]).astype(np.float64))
-            ids = wanted["id"].to_numpy()
-            for number, near, scores in file.search(np.stack(wanted["v"]).astype(np.float64), ids, k):
-                out.append(pd.DataFrame({"query_id": ids[number], "id": near, "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
-
-    id_type = found.schema["id"].dataType.simpleString()
-    keys = ["d", "x", "y"]
-    partial = found.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(
-        meet, f"query_id {id_type}, id {id_type}, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (partial.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    file = found.join(ranges, "d").select("id", "d", "low", "width", cells("v", "low", "width").alias("cells"))
+
+    def meet(known: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"query_id": wanted["id"][:0], "id": known["id"][:0], "near": np.empty(0), "apart": np.empty(0)})]
+        if len(known) and len(wanted):
+            ids, query_ids = known["id"].to_numpy(), wanted["id"].to_numpy()
+            held = np.frombuffer(b"".join(known["cells"]), np.uint8).reshape(len(known), -1)
+            for query, vector, near, apart in scan(held, ids, known["low"][0], known["width"][0],
+                                                   np.stack(wanted["v"]), query_ids, k):
+                out.append(pd.DataFrame({"query_id": query_ids[query], "id": ids[vector], "near": near, "apart": apart}))
+        return pd.concat(out)
+
+    id_type, keys = found.schema["id"].dataType.simpleString(), ["d", "x", "y"]
+    near = (deal(file, "x", "y", *blocks).groupBy(*keys)
+            .cogroup(deal(asked, "y", "x", *blocks[::-1]).groupBy(*keys))
+            .applyInPandas(meet, f"query_id {id_type}, id {id_type}, near double, apart double"))
+    # Over all blocks, fewer vectors can still reach the k-th.
+    own = Window.partitionBy("query_id")
+    least = F.max(F.when(F.col("place") == k, F.col("near"))).over(own)
+    near = (near.withColumn("place", F.row_number().over(own.orderBy(F.desc("near")))).withColumn("least", least)
+            .where(F.col("least").isNull() | (F.col("near") >= F.col("least") - F.col("apart"))).select("query_id", "id"))
+    score = F.aggregate(F.zip_with("v", "q", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    exact = (near.join(found.select("id", "v"), "id").join(asked.select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id")
+             .select("query_id", "id", score.alias("score")))
+    best = own.orderBy(F.desc("score"), "id")
+    return (exact.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
