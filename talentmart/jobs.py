@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentmart.catalog import TableStore
 from talentmart.operators import changes
-from talentmart.plans import (dates, deliveries, demand, employers, joins, marts, nested, pipeline, profile, salaries,
+from talentmart.plans import (dates, deliveries, demand, employers, estimates, joins, marts, nested, pipeline, profile, salaries,
                               sampling, sets, skills, staging, text, warehouse, windows)
 from talentmart.session import configure
 from talentmart.sources import delivery
@@ -523,6 +523,12 @@ def reposted_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     return employers.reposted_jobs(load(spark, source_dir))
 
 
+def salary_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly pay estimated for every posting; the learned model is stored for later ones."""
+    store, src = _store(spark, source_dir)
+    return estimates.publish_salary_estimates(store, src)
+
+
 # Checks before loading -------------------------------------------------------------
 
 def warehouse_profile(spark: SparkSession, source_dir: str) -> DataFrame:
