@@ -7,10 +7,16 @@ row: when the two are equal the key holds copies of one row (one is kept, the re
 are repeats), otherwise the key is held by different rows and all of them are
 rejected. Foreign keys are then checked parent first: companies and skills, then
 postings against companies, then bridge rows against the loaded postings and skills.
+
+The reduced rows are stored, because the loaded table and the quarantine are both made from
+them. So are the keys that fail a check: they are few, and a short stored list lets Spark
+pick them out of a table without shuffling it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +37,22 @@ def _key_present(key: list[str]):
     return cond
 
 
-def split_by_primary_key(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(one row per valid key, rejected rows with a reason)."""
+def split_by_primary_key(df: DataFrame, key: list[str],
+                         stored: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
+    """(one row per valid key, rejected rows with a reason).
+
+    ``stored`` may write rows that are used several times and give them back as read.
+    """
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
     keyed = df.filter(_key_present(key))
     stats = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"),
                                     F.max(row).alias("_hi"))
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    loaded = stats.filter(same).select("_lo.*")
-    repeats = (repeat_rows(stats.filter(same & (F.col("_n") > 1)).select("_lo.*", "_n"), "_n", start=2)
+    reduced = stored(stats.select("_lo.*", "_n", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same")))
+    loaded = reduced.filter("_same").select(*cols)
+    repeats = (repeat_rows(reduced.filter("_same AND _n > 1").select(*cols, "_n"), "_n", start=2)
                .withColumn("reason", F.lit("repeated_row")))
-    conflicting = stats.filter(~same).select(*key)
+    conflicting = stored(reduced.filter("NOT _same").select(*key))
     conflicts = (keyed.join(conflicting, key, "left_semi")
                  .withColumn("reason", F.lit("duplicate_key")))
     nulls = df.filter(~_key_present(key)).withColumn("reason", F.lit("null_key"))
@@ -50,13 +60,12 @@ def split_by_primary_key(df: DataFrame, key: list[str]) -> tuple[DataFrame, Data
 
 
 def split_by_foreign_key(df: DataFrame, cols: list[str], parent: DataFrame, parent_cols: list[str],
-                         reason: str) -> tuple[DataFrame, DataFrame]:
+                         reason: str, stored: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                         ) -> tuple[DataFrame, DataFrame]:
     """(rows whose non-NULL key has a parent or whose key is NULL, orphans with a reason)."""
-    parents = parent.select([F.col(p).alias(c) for c, p in zip(cols, parent_cols)]).distinct()
-    present = df.filter(_key_present(cols))
-    orphans = present.join(parents, cols, "left_anti")
-    kept = present.join(parents, cols, "left_semi").unionByName(df.filter(~_key_present(cols)))
-    return kept, orphans.withColumn("reason", F.lit(reason))
+    unknown = stored(check_foreign_key(df, cols, parent, parent_cols).select(*cols))
+    # A NULL key matches nothing, so its row is kept.
+    return df.join(unknown, cols, "left_anti"), df.join(unknown, cols, "left_semi").withColumn("reason", F.lit(reason))
 
 
 def _quarantine_rows(table: str, rejected: DataFrame) -> DataFrame:
@@ -76,16 +85,17 @@ def load_warehouse(store: TableStore, src: Sources) -> DataFrame:
     written: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
         schema, key = schemas.SOURCES[name]
-        loaded, bad = split_by_primary_key(src.table(name), key)
+        stored = lambda rows: spark.read.parquet(store.stage(f"warehouse.{name}_checks", rows))
+        loaded, bad = split_by_primary_key(src.table(name), key, stored)
         if name == "job_postings_fact":
             loaded, orphans = split_by_foreign_key(loaded, ["company_id"], written["company_dim"],
-                                                   ["company_id"], "unknown_company_id")
+                                                   ["company_id"], "unknown_company_id", stored)
             bad = bad.unionByName(orphans)
         if name == "skills_job_dim":
             loaded, orphans = split_by_foreign_key(loaded, ["job_id"], written["job_postings_fact"],
-                                                   ["job_id"], "unknown_job_id")
+                                                   ["job_id"], "unknown_job_id", stored)
             loaded, unknown = split_by_foreign_key(loaded, ["skill_id"], written["skills_dim"],
-                                                   ["skill_id"], "unknown_skill_id")
+                                                   ["skill_id"], "unknown_skill_id", stored)
             bad = bad.unionByName(orphans).unionByName(unknown)
         paths[f"warehouse.{name}"] = store.stage(f"warehouse.{name}", loaded.select(schema.names))
         written[name] = spark.read.parquet(paths[f"warehouse.{name}"])

@@ -16,7 +16,7 @@ from talentmart.operators.quality import check_foreign_key, check_primary_key
 from talentmart.operators.rows import repeat_rows
 from talentmart.operators.windows import company_neighbour, running_totals
 from talentmart.plans.sets import except_all
-from talentmart.plans.warehouse import split_by_primary_key
+from talentmart.plans.warehouse import split_by_foreign_key, split_by_primary_key
 
 
 def test_round_half_away_on_binary_value(spark):
@@ -179,3 +179,19 @@ def test_repeat_rows_matches_python_repetition(spark, chunk):
     assert got == sorted((k for k, n in rows if n for _ in range(max(n, 0))), key=repr)
     from_second = sorted((r["k"] for r in repeat_rows(df, "n", start=2, chunk=chunk).collect()), key=repr)
     assert from_second == sorted((k for k, n in rows if n for _ in range(max(n - 1, 0))), key=repr)
+
+
+def test_primary_key_split_uses_stored_rows(spark):
+    """The reduced rows are shuffled once, before they are stored, and not for each use."""
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, None)], "id long, name string")
+    loaded, rejected = split_by_primary_key(df, ["id"], lambda rows: rows.localCheckpoint())
+    assert "Aggregate" not in loaded._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, loaded.collect()), key=repr) == [(1, "a"), (3, None)]
+    assert sorted(r["reason"] for r in rejected.collect()) == ["duplicate_key", "duplicate_key", "repeated_row"]
+
+
+def test_foreign_key_split_keeps_null_keys(spark):
+    child = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 99)], "id long, parent long")
+    kept, orphans = split_by_foreign_key(child, ["parent"], spark.createDataFrame([(10,), (10,), (None,)], "key long"), ["key"], "unknown")
+    assert sorted(r["id"] for r in kept.collect()) == [1, 2]
+    assert sorted(map(tuple, orphans.select("id", "reason").collect())) == [(3, "unknown"), (4, "unknown")]
