@@ -17,6 +17,7 @@ from talentmart.operators.rows import repeat_rows
 from talentmart.operators.windows import company_neighbour, running_totals
 from talentmart.plans.sets import except_all
 from talentmart.plans.warehouse import split_by_foreign_key, split_by_primary_key
+from talentmart.session import configure
 
 
 def test_round_half_away_on_binary_value(spark):
@@ -195,3 +196,14 @@ def test_foreign_key_split_keeps_null_keys(spark):
     kept, orphans = split_by_foreign_key(child, ["parent"], spark.createDataFrame([(10,), (10,), (None,)], "key long"), ["key"], "unknown")
     assert sorted(r["id"] for r in kept.collect()) == [1, 2]
     assert sorted(map(tuple, orphans.select("id", "reason").collect())) == [(3, "unknown"), (4, "unknown")]
+
+
+def test_shuffles_start_in_many_partitions(spark):
+    """A task's share of the rows stays small, however few partitions the session asks for."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        rows = configure(spark).range(4_000_000).repartition("id").groupBy(F.spark_partition_id()).count()
+        assert rows.agg(F.max("count")).first()[0] < 2_000_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
