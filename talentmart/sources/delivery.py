@@ -55,7 +55,9 @@ def checked_records(delivery: DataFrame) -> DataFrame:
         declared = F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type"))
                              for f in schema.fields])
         columns = F.when(F.col("source") == name, declared).otherwise(columns)
-    split = delivery.select("record_id", "source", "record", columns.alias("columns"), split_record(F.col("record")).alias("fields"))
+    # As the one element of an exploded array, the fields are split once, however often they are used.
+    split = delivery.select("record_id", "source", "record", columns.alias("columns"),
+                            F.explode(F.array(split_record(F.col("record")))).alias("fields"))
     values = F.transform("columns", lambda c, i: F.struct(
         c["name"].alias("column_name"), c["type"].alias("type"),
         F.nullif(F.get("fields", i), F.lit("")).alias("value")))

@@ -14,7 +14,7 @@ from talentmart import schemas
 from talentmart.catalog import TableStore
 from talentmart.plans.deliveries import load_delivery
 from talentmart.plans.warehouse import LOAD_ORDER, load_warehouse
-from talentmart.sources.delivery import delivery_cast_failures
+from talentmart.sources.delivery import delivered_values, delivery_cast_failures
 from talentmart.sources.tables import Sources, read_sources, read_table
 from tests.conftest import data_root
 
@@ -150,3 +150,11 @@ def test_equals_a_load_record_by_record(spark, data):
                 added[r.source].add(own)
     found = load_delivery(store, delivery, uuid.uuid4().hex)
     assert {r.record_id: r.outcome for r in found.collect()} == expected
+
+
+def test_records_are_split_once(spark):
+    """Every field is taken from one split of its record, not from a split of its own."""
+    records = spark.createDataFrame([(1, "company_dim", "7,Smith")], "record_id long, source string, record string")
+    values = delivered_values(records)
+    assert values._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+    assert [v.value for v in values.first()["values"]] == ["7", "Smith"]
