@@ -116,7 +116,10 @@ def load_delivery(store: TableStore, delivery: DataFrame, delivery_id: str) -> D
 def _judge(store: TableStore, delivery: DataFrame, folder: str) -> dict[str, str]:
     """Judge and store the records of every source; the folder of each."""
     spark, attempt, paths, loaded = store.spark, uuid.uuid4().hex[:8], {}, {}
-    records = checked_records(delivery)
+    # Every source's judgement goes through its records several times, so they are read only once.
+    checked = f"{folder}/records-{attempt}"
+    checked_records(delivery).write.parquet(checked)
+    records = spark.read.parquet(checked)
     warehouse = {name: spark.table(f"warehouse.{name}") for name in LOAD_ORDER}
     for name in LOAD_ORDER:
         paths[name] = f"{folder}/{name}-{attempt}"
