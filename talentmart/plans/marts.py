@@ -20,7 +20,7 @@ from talentmart.operators.keys import surrogate_keys
 from talentmart.operators.quality import check_primary_key, fk_check, pk_check
 from talentmart.plans.common import top_k_ranked
 from talentmart.schemas import FACT_COLUMNS
-from talentmart.sources.tables import Sources, distinct_postings
+from talentmart.sources.tables import Sources, distinct_postings, known_companies
 
 TS = "job_posted_date"
 
@@ -49,11 +49,10 @@ def flat_postings(src: Sources) -> DataFrame:
     """
     posts = distinct_postings(src.jobs)
     with_skills = posts.join(posting_skill_structs(src), "job_id", "left")
-    companies = src.companies.select(F.col("company_id").alias("_cid"), F.col("company_id").alias("_dim_id"),
-                                     F.col("name").alias("company_name"))
-    named = with_skills.withColumnRenamed("company_id", "_cid").join(companies, "_cid", "left")
+    companies = known_companies(src.jobs, src.companies.select("company_id", F.col("name").alias("company_name")))
     own = [c for c in FACT_COLUMNS if c != "company_id"]
-    return named.select(*own, F.col("_dim_id").alias("company_id"), "company_name", "skills_and_types")
+    return (with_skills.drop("company_id").join(companies, "job_id", "left")
+            .select(*own, "company_id", "company_name", "skills_and_types"))
 
 
 def publish_flat_mart(store: TableStore, src: Sources) -> DataFrame:
