@@ -17,7 +17,7 @@ from talentmart.operators.changes import delete_where, require_unique, update_wh
 from talentmart.operators.quality import pk_check
 from talentmart.schemas import FACT_COLUMNS
 from talentmart.session import checkpoint_dir
-from talentmart.sources.tables import Sources, distinct_postings
+from talentmart.sources.tables import Sources, distinct_postings, known_companies
 
 STAGING_TABLE = "staging.job_postings_flat"
 STAGING_COLUMNS = FACT_COLUMNS + ["company_name"]
@@ -29,9 +29,8 @@ def staging_flat(src: Sources, since: dt.datetime | None = None) -> DataFrame:
     jobs = src.jobs
     if since is not None:
         jobs = jobs.filter(F.col("job_posted_date") >= F.lit(since).cast("timestamp_ntz"))
-    named = distinct_postings(jobs).join(
-        src.companies.select("company_id", F.col("name").alias("company_name")), "company_id", "left")
-    return named.select(*STAGING_COLUMNS)
+    names = known_companies(jobs, src.companies.select("company_id", F.col("name").alias("company_name")))
+    return distinct_postings(jobs).join(names.drop("company_id"), "job_id", "left").select(*STAGING_COLUMNS)
 
 
 def publish_staging(store: TableStore, src: Sources, name: str = STAGING_TABLE) -> DataFrame:

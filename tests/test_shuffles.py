@@ -7,7 +7,7 @@ import re
 import pytest
 
 from talentmart import schemas
-from talentmart.plans import marts
+from talentmart.plans import marts, staging
 from talentmart.sources.tables import Sources
 
 
@@ -31,7 +31,7 @@ def src(spark):
                    rows("skills_job_dim", {"skill_id": 1, "job_id": 0}))
 
 
-@pytest.mark.parametrize("build, unknown", [(marts.flat_postings, None)])
+@pytest.mark.parametrize("build, unknown", [(staging.staging_flat, 9), (marts.flat_postings, None)])
 def test_postings_meet_their_companies_without_a_second_shuffle(spark, src, capsys, build, unknown):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
