@@ -7,6 +7,7 @@ import re
 import pytest
 
 from talentmart import schemas
+from talentmart.llm import passages
 from talentmart.plans import marts, staging
 from talentmart.sources.tables import Sources
 
@@ -42,3 +43,8 @@ def test_postings_meet_their_companies_without_a_second_shuffle(spark, src, caps
             (0, 1, "one"), (1, 1, "one"), (2, 2, None), (3, unknown, None), (4, None, None)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_seeds_of_passages_are_shuffled_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    assert shuffles_of(passages.shared_passages(docs), "seed", capsys) == 1
