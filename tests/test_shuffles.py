@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from talentmart import schemas
 from talentmart.llm import passages
 from talentmart.plans import marts, staging
+from talentmart.session import configure
 from talentmart.sources.tables import Sources
 
 
@@ -48,3 +51,13 @@ def test_postings_meet_their_companies_without_a_second_shuffle(spark, src, caps
 def test_seeds_of_passages_are_shuffled_once(spark, capsys):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert shuffles_of(passages.shared_passages(docs), "seed", capsys) == 1
+
+
+def test_files_are_read_in_small_parts(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/numbers"
+    spark.range(0, 3_000_000, 1, 1).select(F.rand(1)).write.parquet(path)  # 24 MB in one file
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert configure(spark).read.parquet(path).rdd.getNumPartitions() == 2
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
