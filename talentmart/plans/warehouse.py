@@ -1,16 +1,16 @@
 """Loading the warehouse: typed, key-checked tables and a quarantine of rejected rows.
 
 Each source is read by column name into its declared types; rows of text files with a value
-that does not convert are rejected. Per primary key, the
-rows are reduced in one aggregation to a row count and the smallest and largest
-row: when the two are equal the key holds copies of one row (one is kept, the rest
-are repeats), otherwise the key is held by different rows and all of them are
-rejected. Foreign keys are then checked parent first: companies and skills, then
-postings against companies, then bridge rows against the loaded postings and skills.
-
-The reduced rows are stored, because the loaded table and the quarantine are both made from
-them. So are the keys that fail a check: they are few, and a short stored list lets Spark
-pick them out of a table without shuffling it.
+that does not convert are rejected. Rows are first counted per primary key, for which only the
+keys are shuffled. A row alone under its key is loaded from where it stands. The rows of any
+other key are reduced to a row count and the smallest and largest row: when the two are equal
+the key holds copies of one row (one is kept, the rest are repeats), otherwise the key is held
+by different rows and all of them are rejected. Foreign keys are then checked parent first:
+companies and skills, then postings against companies, then bridge rows against the loaded
+postings and skills.
+
+The keys held by several rows, their reduced rows and the keys without a parent are stored. They
+are few, and a short stored list lets Spark pick them out of a table without shuffling it.
 """
 
 from __future__ import annotations
@@ -44,19 +44,25 @@ def split_by_primary_key(df: DataFrame, key: list[str],
     ``stored`` may write rows that are used several times and give them back as read.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    keyed = df.filter(_key_present(key))
-    stats = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"),
-                                    F.max(row).alias("_hi"))
-    reduced = stored(stats.select("_lo.*", "_n", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same")))
-    loaded = reduced.filter("_same").select(*cols)
-    repeats = (repeat_rows(reduced.filter("_same AND _n > 1").select(*cols, "_n"), "_n", start=2)
-               .withColumn("reason", F.lit("repeated_row")))
-    conflicting = stored(reduced.filter("NOT _same").select(*key))
-    conflicts = (keyed.join(conflicting, key, "left_semi")
-                 .withColumn("reason", F.lit("duplicate_key")))
+    keyed, count = df.filter(_key_present(key)), F.count(F.lit(1)).alias("_n")
     nulls = df.filter(~_key_present(key)).withColumn("reason", F.lit("null_key"))
-    return loaded, repeats.unionByName(conflicts).unionByName(nulls)
+    if set(key) == set(cols):  # rows with equal keys are copies
+        copied = stored(keyed.groupBy(*key).agg(count))
+        loaded, rejected = copied.select(*cols), nulls
+    else:
+        shared = stored(keyed.groupBy(*key).agg(count).filter("_n > 1").select(*key))
+        row = F.struct(*[F.col(c) for c in cols])
+        stats = (keyed.join(shared, key, "left_semi").groupBy(*key)
+                 .agg(count, F.min(row).alias("_lo"), F.max(row).alias("_hi")))
+        reduced = stored(stats.select("_lo.*", "_n", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same")))
+        copied = reduced.filter("_same").drop("_same")
+        loaded = keyed.join(shared, key, "left_anti").select(*cols).unionByName(copied.select(*cols))
+        conflicting = stored(reduced.filter("NOT _same").select(*key))
+        rejected = nulls.unionByName(keyed.join(conflicting, key, "left_semi").select(*cols)
+                                     .withColumn("reason", F.lit("duplicate_key")))
+    repeats = (repeat_rows(copied.filter("_n > 1").select(*cols, "_n"), "_n", start=2)
+               .withColumn("reason", F.lit("repeated_row")))
+    return loaded, repeats.unionByName(rejected)
 
 
 def split_by_foreign_key(df: DataFrame, cols: list[str], parent: DataFrame, parent_cols: list[str],

@@ -191,6 +191,25 @@ def test_primary_key_split_uses_stored_rows(spark):
     assert sorted(r["reason"] for r in rejected.collect()) == ["duplicate_key", "duplicate_key", "repeated_row"]
 
 
+def test_primary_key_split_reduces_only_rows_that_share_a_key(spark):
+    df, seen = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, None)], "id long, name string"), []
+
+    def stored(rows):
+        seen.extend(r["id"] for r in rows.select("id").collect())
+        return rows.localCheckpoint()
+
+    loaded, _rejected = split_by_primary_key(df, ["id"], stored)
+    assert set(seen) == {1, 2}
+    assert sorted(map(tuple, loaded.collect()), key=repr) == [(1, "a"), (3, None)]
+
+
+def test_primary_key_split_of_rows_that_are_all_key(spark):
+    df = spark.createDataFrame([(1, 7), (1, 7), (1, 7), (2, 7), (None, 7)], "a long, b long")
+    loaded, rejected = split_by_primary_key(df, ["b", "a"])
+    assert sorted(map(tuple, loaded.collect())) == [(1, 7), (2, 7)]
+    assert sorted(map(tuple, rejected.collect()), key=repr) == [(1, 7, "repeated_row"), (1, 7, "repeated_row"), (None, 7, "null_key")]
+
+
 def test_foreign_key_split_keeps_null_keys(spark):
     child = spark.createDataFrame([(1, 10), (2, None), (3, 99), (4, 99)], "id long, parent long")
     kept, orphans = split_by_foreign_key(child, ["parent"], spark.createDataFrame([(10,), (10,), (None,)], "key long"), ["key"], "unknown")
