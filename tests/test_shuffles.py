@@ -13,6 +13,7 @@ from talentmart.llm import passages
 from talentmart.plans import marts, staging
 from talentmart.session import configure
 from talentmart.sources.tables import Sources
+from talentmart.streaming.files import read_valid
 
 
 def shuffles_of(df, column: str, capsys) -> int:
@@ -48,6 +49,24 @@ def test_postings_meet_their_companies_without_a_second_shuffle(spark, src, caps
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_rows_of_landed_files_are_checked_where_they_are_read(spark, src, capsys):
+    """A file with a text for an id, made up for the test, is set aside without a shuffle of the others' rows."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    text_ids = src.jobs.withColumn("job_id", F.concat(F.lit("id-"), "job_id"))
+    src.jobs.coalesce(1).write.parquet(f"{path}/good")
+    text_ids.coalesce(1).write.parquet(f"{path}/bad")
+    src.jobs.withColumn("job_id", F.col("job_id").cast("string")).coalesce(1).write.parquet(f"{path}/castable")
+    files = [f for kind in ("good", "bad", "castable") for f in spark.read.parquet(f"{path}/{kind}").inputFiles()]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows, bad = read_valid(spark, files, schemas.JOB_POSTINGS_FACT)
+        assert shuffles_of(rows, "job_title", capsys) == 0
+        assert (rows.count(), bad.count()) == (2 * src.jobs.count(), 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_seeds_of_passages_are_shuffled_once(spark, capsys):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert shuffles_of(passages.shared_passages(docs), "seed", capsys) == 1
