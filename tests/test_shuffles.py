@@ -49,6 +49,10 @@ def test_postings_meet_their_companies_without_a_second_shuffle(spark, src, caps
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_ids_are_shuffled_once_to_their_companies_and_once_back(spark, src, capsys):
+    assert shuffles_of(staging.staging_flat(src), "job_id", capsys) == 3  # the third has the postings
+
+
 def test_rows_of_landed_files_are_checked_where_they_are_read(spark, src, capsys):
     """A file with a text for an id, made up for the test, is set aside without a shuffle of the others' rows."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
