@@ -20,7 +20,7 @@ from talentmart.operators.keys import surrogate_keys
 from talentmart.operators.quality import check_primary_key, fk_check, pk_check
 from talentmart.plans.common import top_k_ranked
 from talentmart.schemas import FACT_COLUMNS
-from talentmart.sources.tables import Sources, distinct_postings, known_companies
+from talentmart.sources.tables import Sources, known_companies
 
 TS = "job_posted_date"
 
@@ -47,7 +47,7 @@ def flat_postings(src: Sources) -> DataFrame:
 
     The list is NULL when the posting has no known skill.
     """
-    posts = distinct_postings(src.jobs)
+    posts = src.one_each(src.jobs)
     with_skills = posts.join(posting_skill_structs(src), "job_id", "left")
     companies = known_companies(src.jobs, src.companies.select("company_id", F.col("name").alias("company_name")))
     own = [c for c in FACT_COLUMNS if c != "company_id"]
@@ -78,13 +78,12 @@ SKILL_DEMAND_KEY = ["skill_id", "month_start_date", "job_title_short"]
 
 def skill_demand_pairs(src: Sources) -> DataFrame:
     """One row per distinct (posting, bridge skill) with its month, title and flags."""
-    posts = distinct_postings(src.jobs.select(
-        "job_id", "job_title_short", TS, "job_work_from_home", "job_health_insurance",
-        "job_no_degree_mention"))
+    posts = src.one_each(src.jobs.select(
+        "job_id", "job_title_short", month_start(TS).alias("month_start_date"), "job_work_from_home",
+        "job_health_insurance", "job_no_degree_mention"))
     pairs = (src.bridge.select("job_id", "skill_id").repartition("job_id")
              .dropDuplicates(["job_id", "skill_id"]))
-    return (pairs.join(posts, "job_id")
-            .withColumn("month_start_date", month_start(TS)))
+    return pairs.join(posts, "job_id")
 
 
 def skill_demand_counts(pairs: DataFrame) -> DataFrame:
@@ -152,13 +151,14 @@ def bridge_company_location(src: Sources, locations: DataFrame) -> DataFrame:
     """Distinct (company, location id) pairs of postings by known companies.
 
     Postings are first reduced to distinct (company, country, location) triples, so
-    a hot company or city is one row per task before any join.
+    a hot company or city is one row per task before any join. A place has one id, so
+    the pairs are distinct too.
     """
     triples = (src.jobs.filter(F.col("company_id").isNotNull())
                .select("company_id", "job_country", "job_location").distinct())
     known = triples.join(src.companies.select("company_id"), "company_id", "left_semi")
     return (known.join(locations, ["job_country", "job_location"])
-            .select("company_id", "location_id").distinct())
+            .select("company_id", "location_id"))
 
 
 def bridge_job_title(src: Sources, shorts: DataFrame, titles: DataFrame) -> DataFrame:
@@ -176,13 +176,12 @@ def fact_company_hiring_monthly(src: Sources, shorts: DataFrame) -> DataFrame:
     """Postings, salary median/min/max and three flag shares per company, title, country, month."""
     keyed = (F.col("company_id").isNotNull() & F.col(TS).isNotNull()
              & F.col("job_country").isNotNull() & F.col("job_title_short").isNotNull())
-    posts = distinct_postings(src.jobs.filter(keyed).select(
-        "job_id", "company_id", "job_title_short", "job_country", TS, "salary_year_avg",
-        "job_work_from_home", "job_health_insurance", "job_no_degree_mention"))
+    posts = src.one_each(src.jobs.filter(keyed).select(
+        "job_id", "company_id", "job_title_short", "job_country", month_start(TS).alias("month_start_date"),
+        "salary_year_avg", "job_work_from_home", "job_health_insurance", "job_no_degree_mention"))
     known = posts.join(src.companies.select("company_id"), "company_id", "left_semi")
     s = F.col("salary_year_avg")
     return (known.join(shorts, "job_title_short")
-            .withColumn("month_start_date", month_start(TS))
             .groupBy(*COMPANY_FACT_KEY)
             .agg(F.count(F.lit(1)).alias("postings_count"),
                  F.median(s).alias("median_salary_year"),
@@ -278,7 +277,7 @@ def priority_snapshot(src: Sources, roles: DataFrame, as_of: dt.datetime = DEFAU
     levels = role_levels(roles)
     posts = (src.jobs.select("job_id", "company_id", "job_title_short", TS, "salary_year_avg")
              .join(levels, F.col("job_title_short") == F.col("role_name"), "left_semi"))
-    posts = distinct_postings(posts).join(levels, F.col("job_title_short") == F.col("role_name"))
+    posts = src.one_each(posts).join(levels, F.col("job_title_short") == F.col("role_name"))
     named = posts.join(src.companies.select("company_id", F.col("name").alias("company_name")),
                        "company_id", "left")
     return named.select("job_id", "job_title_short", "company_name", TS, "salary_year_avg",

@@ -135,14 +135,18 @@ def load_counts(src: Sources, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def loaded_sources(spark, src: Sources) -> Sources:
-    """The published warehouse tables as a :class:`Sources` value, rule tables kept."""
+    """The published warehouse tables as a :class:`Sources` value, rule tables kept.
+
+    Their keys were checked before they were published.
+    """
     return Sources(
         company_dim=spark.table("warehouse.company_dim"),
         skills_dim=spark.table("warehouse.skills_dim"),
         job_postings_fact=spark.table("warehouse.job_postings_fact"),
         skills_job_dim=spark.table("warehouse.skills_job_dim"),
         priority_roles=src.priority_roles,
-        priority_roles_next=src.priority_roles_next)
+        priority_roles_next=src.priority_roles_next,
+        unique=True)
 
 
 def key_violations(src: Sources) -> DataFrame:

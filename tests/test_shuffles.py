@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentmart import schemas
+from talentmart.catalog import TableStore
 from talentmart.llm import passages
-from talentmart.plans import marts, staging
+from talentmart.plans import marts, staging, warehouse
 from talentmart.session import configure
 from talentmart.sources.tables import Sources
 from talentmart.streaming.files import read_valid
@@ -53,6 +54,16 @@ def test_ids_are_shuffled_once_to_their_companies_and_once_back(spark, src, caps
     assert shuffles_of(staging.staging_flat(src), "job_id", capsys) == 3  # the third has the postings
 
 
+def test_loaded_postings_are_not_searched_for_copies_again(spark, src, capsys):
+    roles = spark.sql("SELECT 't' AS role_name, 2 AS priority_lvl")
+    titled = Sources(src.companies, src.skills, src.jobs.withColumn("job_title_short", F.col("job_title")), src.bridge)
+    warehouse.load_warehouse(TableStore(spark), titled)
+    found = marts.priority_snapshot(warehouse.loaded_sources(spark, titled), roles)
+    assert shuffles_of(found, "salary_year_avg", capsys) == 0
+    assert [tuple(r) for r in found.select("job_id", "company_name", "priority_lvl").orderBy("job_id").collect()] == [
+        (0, "one", 2), (1, "one", 2), (2, None, 2), (4, None, 2)]
+
+
 def test_rows_of_landed_files_are_checked_where_they_are_read(spark, src, capsys):
     """A file with a text for an id, made up for the test, is set aside without a shuffle of the others' rows."""
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
